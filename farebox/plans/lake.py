@@ -210,3 +210,35 @@ FROM e LEFT JOIN (SELECT file_name, min(url) AS url FROM source_files GROUP BY 1
   ON s.file_name = printf('%s_tripdata_%d-%02d.csv.gz', e.colour, e.year, e.month)
 WHERE e.month BETWEEN 1 AND 12
 """
+
+
+def run_backfills(requests: DataFrame, manifest: DataFrame, attempts: DataFrame, lake_root: str, landing: str,
+                  quarantine_root: str, as_of: dt.datetime, ttl: dt.timedelta = dt.timedelta(hours=24),
+                  fetch=None) -> DataFrame:
+    """Serve backfill requests end to end and report what happened to each requested month.
+
+    Requests expand to monthly files; files fetched successfully within
+    ``ttl`` before ``as_of`` are skipped as fresh; the rest are downloaded
+    with ``fetch`` (``(manifest slice, landing) -> fetch results``) and every
+    file that arrived is converted into the lake in one backfill.  Returns
+    one row per request and month with the file's decision and fetch status.
+    """
+    from farebox.sources.fetch import fetch_manifest
+    from farebox.sources.text_files import read_text_lines
+
+    fetch = fetch or (lambda files, folder: fetch_manifest(files, folder))
+    wanted = expand_requests(requests, manifest)
+    stale = stale_sources(manifest, attempts, as_of, ttl)
+    decided = wanted.join(stale, "url", "left")
+    to_fetch = decided.where(F.col("url").isNotNull() & F.col("stale")).select("url", "file_name").distinct()
+    fetched = fetch(to_fetch, landing).cache()
+    arrived = [r["path"] for r in fetched.where(F.col("status") == "ok").select("path").collect()]
+    if arrived:
+        backfill_lines_to_lake(read_text_lines(requests.sparkSession, *arrived), lake_root, quarantine_root)
+    action = (F.when(F.col("url").isNull(), F.lit("no_source"))
+              .when(~F.col("stale"), F.lit("fresh_skipped"))
+              .when(F.col("status") == "ok", F.lit("loaded"))
+              .otherwise(F.lit("fetch_failed")))
+    report = decided.join(fetched.select("url", "status", "attempts"), "url", "left")
+    return report.select("run_id", "month", "colour", "year", "file_name", "url", "last_success_at",
+                         action.alias("action"), "attempts", "status")

@@ -219,7 +219,7 @@ def layout_scan_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     results = []
     for name, (table, partition_col) in _layouts(spark, tables_dir).items():
         query = zone_trips_in_range(table, partition_col=partition_col)
-        trips_found = query.first()["trips"]
+        trips_found = query.collect()[0]["trips"]
         files, size, rows = _scan_metrics(query)
         results.append((name, trips_found, files, size, rows))
     return spark.createDataFrame(results, "layout string, trips long, files_read long, bytes_read long, rows_scanned long")
@@ -235,7 +235,7 @@ def _scan_metrics(df: DataFrame) -> tuple[int, int, int]:
         if name == "AdaptiveSparkPlan":
             stack.append(node.executedPlan())
             continue
-        if name.startswith("ShuffleQueryStage") or name.startswith("BroadcastQueryStage"):
+        if name.endswith("QueryStage"):
             stack.append(node.plan())
             continue
         if name.startswith("Scan parquet"):
