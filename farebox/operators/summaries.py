@@ -83,7 +83,7 @@ def partition_stats(df: DataFrame, partition_col: str, table_name: str, id_forma
 
 def simple_type_name(data_type) -> str:
     """Short type name; both timestamp kinds report as ``timestamp``."""
-    name = data_type.simpleString()
+    name = data_type.typeName()
     return "timestamp" if name.startswith("timestamp") else name
 
 
