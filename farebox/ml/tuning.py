@@ -59,7 +59,7 @@ def mllib_penalty(l1: float, l2: float, n: int, label_std: float) -> tuple[float
 
 
 def tune_linear(train: DataFrame, held: DataFrame, num_trials: int = 5, parallel: int = 2,
-                l1_range=L1_RANGE, l2_choices=L2_CHOICES, seed: int = SEED, max_iter: int = 300):
+                l1_range=L1_RANGE, l2_choices=L2_CHOICES, seed: int = SEED, max_iter: int = 200):
     """Fit every trial, score each on held-out rows with a tip, and return the best model and the trials.
 
     The encoding is fit once on the training rows and the encoded rows are
@@ -79,7 +79,7 @@ def tune_linear(train: DataFrame, held: DataFrame, num_trials: int = 5, parallel
         reg, alpha = mllib_penalty(l1, l2, n, label_std)
         regression = LinearRegression(featuresCol="features", labelCol=LABEL, predictionCol="_fitted", solver="l-bfgs",
                                       regParam=reg, elasticNetParam=alpha, standardization=True, fitIntercept=True,
-                                      maxIter=max_iter, tol=1e-10).fit(encoded)
+                                      maxIter=max_iter, tol=1e-9).fit(encoded)
         card = card_from_stages(imputer, indexer, regression, shares, drop_last=False)
         model = TipModel(PipelineModel(stages=[*encoding.stages, regression]), card)
         mse = regression_metrics(model.predict(held)).first()["mse"]
