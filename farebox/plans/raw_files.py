@@ -70,20 +70,28 @@ def union_monthly_files(spark: SparkSession, tables_dir: str, colour: str = "yel
     """All months of one colour under one schema, although each month's inferred types differ.
 
     Each file is first typed by its own values (an integer column with a
-    ``1.0`` somewhere comes out double in that month only); the months are
-    then cast by name to the declared trip schema and combined.  Lines that
-    are malformed under the declared types are left out.
+    ``1.0`` somewhere comes out double in that month only): one aggregation
+    pass decides the types of every file at once.  Files with the same
+    inferred types are read together, each group is cast by name to the
+    declared trip schema, and the groups are combined.  Lines that are
+    malformed under the declared types are left out.
     """
     lines = colour_lines(spark, tables_dir, colour)
     headers = distinct_headers(lines)
-    target = csv_schema(headers[0].split(",")) if headers else csv_schema(YELLOW_CSV_COLUMNS)
-    files = sorted(r[0] for r in lines.select(FILE).distinct().collect())
+    if not headers:
+        return spark.createDataFrame([], csv_schema(YELLOW_CSV_COLUMNS))
     frames = []
-    for name in files:
-        one = lines.where(F.col(FILE) == name)
-        header = distinct_headers(one)[0]
-        inferred = {r["column"]: r["spark_type"] for r in infer_types(one, header).collect()}
-        # Lines are judged by the declared types and valued by the month's own types.
-        typed = parse_trip_lines(one, headers=[header], value_type_of=lambda c, m=inferred: m.get(c, "string"))
-        frames.append(typed.rows)
-    return union_months(frames, target)
+    for header in headers:
+        inferred: dict[str, dict[str, str]] = {}
+        for r in infer_types(lines, header, by_file=True).collect():
+            inferred.setdefault(r[FILE], {})[r["column"]] = r["spark_type"]
+        groups: dict[tuple, list[str]] = {}
+        for name, types in inferred.items():
+            groups.setdefault(tuple(sorted(types.items())), []).append(name)
+        for signature, names in sorted(groups.items(), key=lambda g: g[1]):
+            types = dict(signature)
+            group = lines.where(F.col(FILE).isin(*names))
+            # Lines are judged by the declared types and valued by the group's own types.
+            typed = parse_trip_lines(group, headers=[header], value_type_of=lambda c, m=types: m.get(c, "string"))
+            frames.append(typed.rows)
+    return union_months(frames, csv_schema(headers[0].split(",")))

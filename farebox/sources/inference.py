@@ -24,22 +24,23 @@ SQL_TYPES = {
 }
 
 
-def infer_types(lines: DataFrame, header: str) -> DataFrame:
+def infer_types(lines: DataFrame, header: str, by_file: bool = False) -> DataFrame:
     """``(position, column, spark_type, sql_type)`` for each header column.
 
     A column's type is the first of long, double, timestamp_ntz that every
     non-null value parses as; a column with no values, or with any value that
-    fits none of them, is string.
+    fits none of them, is string.  With ``by_file`` the types are decided per
+    file in the same single pass, and each row also carries ``file_name``.
     """
     columns = header.split(",")
-    fields = text_fields(lines, header)
+    fields = text_fields(lines, header, keep=(FILE,) if by_file else ())
     aggs = []
     for i, c in enumerate(columns):
-        v = F.col(c)
+        v = F.col(f"`{c}`")
         aggs.append(F.count(v).alias(f"n{i}"))
         for t in CANDIDATE_TYPES:
             aggs.append(F.count(parse_field(v, t)).alias(f"{t}{i}"))
-    counts = fields.agg(*aggs)
+    counts = fields.groupBy(FILE).agg(*aggs) if by_file else fields.agg(*aggs)
 
     def chosen(i: int):
         n = F.col(f"n{i}")
@@ -51,9 +52,10 @@ def infer_types(lines: DataFrame, header: str) -> DataFrame:
     entries = [F.struct(F.lit(i).cast("long").alias("position"), F.lit(c).alias("column"), chosen(i).alias("spark_type"))
                for i, c in enumerate(columns)]
     sql_map = F.create_map(*[x for k, v in SQL_TYPES.items() for x in (F.lit(k), F.lit(v))])
+    keys = [FILE] if by_file else []
     return (
-        counts.select(F.explode(F.array(*entries)).alias("e"))
-        .select("e.position", "e.column", "e.spark_type")
+        counts.select(*keys, F.explode(F.array(*entries)).alias("e"))
+        .select(*keys, "e.position", "e.column", "e.spark_type")
         .withColumn("sql_type", sql_map[F.col("spark_type")])
     )
 
