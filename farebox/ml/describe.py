@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.schemas import CATEGORY_FEATURES, NUMERIC_FEATURES
@@ -11,26 +11,59 @@ from farebox.schemas import CATEGORY_FEATURES, NUMERIC_FEATURES
 APPROX_ACCURACY = 10_000
 
 
-def _median(c: str, exact: bool):
-    x = F.col(c).cast("double")
-    if exact:
-        # The lower middle value; the aggregate keeps one counter per distinct value.
-        return F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY CAST(`{c}` AS DOUBLE))")
-    return F.percentile_approx(x, 0.5, APPROX_ACCURACY)
+# Value ranges used to narrow the exact median down to one small slice of distinct values.
+MEDIAN_BUCKETS = 256
+
+
+def lower_median(df: DataFrame, column: str, buckets: int = MEDIAN_BUCKETS):
+    """The exact lower middle value of a column's non-null values, or None.
+
+    Distributed selection in two levels, with no task ever holding more than
+    one slice of the distinct values: (1) count rows per distinct value,
+    (2) cut the distinct values into ``buckets`` ranges at approximate
+    quantiles and total the rows per range (one small row per range), (3)
+    find the range holding the wanted rank and walk only that range's
+    distinct values in order.
+    """
+    x = F.col(column).cast("double")
+    values = df.select(x.alias("v")).where(F.col("v").isNotNull()).groupBy("v").agg(F.count(F.lit(1)).alias("n"))
+    stats = values.agg(F.sum("n").alias("m"),
+                       F.percentile_approx("v", [i / buckets for i in range(1, buckets)], APPROX_ACCURACY).alias("cuts")).first()
+    if not stats["m"]:
+        return None
+    rank = (stats["m"] - 1) // 2
+    cuts = sorted(set(stats["cuts"] or []))
+    slot = F.size(F.filter(F.array(*[F.lit(c) for c in cuts]), lambda c: c < F.col("v"))) if cuts else F.lit(0)
+    ranged = values.withColumn("slot", slot)
+    totals = sorted((r["slot"], r["rows"]) for r in ranged.groupBy("slot").agg(F.sum("n").alias("rows")).collect())
+    before = 0
+    for slot_id, rows in totals:
+        if before + rows > rank:
+            break
+        before += rows
+    walk = Window.orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+    inside = ranged.where(F.col("slot") == slot_id).withColumn("upto", F.sum("n").over(walk) + F.lit(before))
+    return inside.where(F.col("upto") > rank).agg(F.min("v")).first()[0]
+
+
+def _median(c: str):
+    return F.percentile_approx(F.col(c).cast("double"), 0.5, APPROX_ACCURACY)
 
 
 def feature_info(train: DataFrame, exact_median: bool = True) -> DataFrame:
-    """One row per input feature over the training rows, in a single aggregation pass.
+    """One row per input feature over the training rows.
 
     Numbers get min, max, mean, sample standard deviation and the lower
-    middle value as median; categories get the number of distinct non-null
-    levels.  Every feature gets its null count.
+    middle value as median (exact by :func:`lower_median`, or approximate
+    within a rank error of 1 / APPROX_ACCURACY); categories get the number of
+    distinct non-null levels.  Every feature gets its null count.
     """
     aggs = []
     for c in NUMERIC_FEATURES:
         x = F.col(c).cast("double")
+        median = F.lit(lower_median(train, c)).cast("double") if exact_median else _median(c)
         aggs += [F.min(x).alias(f"{c}__min"), F.max(x).alias(f"{c}__max"), F.avg(x).alias(f"{c}__mean"),
-                 F.stddev_samp(x).alias(f"{c}__stddev"), _median(c, exact_median).alias(f"{c}__median"),
+                 F.stddev_samp(x).alias(f"{c}__stddev"), median.alias(f"{c}__median"),
                  F.count_if(x.isNull()).alias(f"{c}__nulls")]
     for c in CATEGORY_FEATURES:
         aggs += [F.count_distinct(F.col(c)).alias(f"{c}__levels"), F.count_if(F.col(c).isNull()).alias(f"{c}__nulls")]

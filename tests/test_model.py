@@ -117,3 +117,15 @@ def test_tuning_marks_one_best(spark, small):
     assert sum(t[4] for t in trials) == 1
     best = min(trials, key=lambda t: (t[3], t[0]))
     assert best[4]
+
+
+def test_exact_median_is_lower_middle_value(spark):
+    from farebox.ml.describe import lower_median
+    rng = np.random.default_rng(3)
+    values = [float(v) for v in rng.integers(0, 50, size=1001)] + [7.0] * 400 + [None] * 30
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    kept = sorted(v for v in values if v is not None)
+    assert lower_median(df, "x", buckets=8) == kept[(len(kept) - 1) // 2]
+    even = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (4.0,)], "x double")
+    assert lower_median(even, "x") == 2.0
+    assert lower_median(spark.createDataFrame([(None,)], "x double"), "x") is None
