@@ -128,8 +128,13 @@ def card_from_stages(imputer, indexer, regression, shares: dict[str, dict[str, f
 
 
 def fit_pipeline(train: DataFrame, regression: LinearRegression, drop_last: bool) -> TipModel:
-    model = Pipeline(stages=[*encoding_stages(drop_last), regression]).fit(train)
-    return TipModel(model, card_from_pipeline(model, level_shares(train), drop_last))
+    """Fit encoding and regression; the training rows are cached for the fit's several passes."""
+    cached = train.persist()
+    try:
+        model = Pipeline(stages=[*encoding_stages(drop_last), regression]).fit(cached)
+        return TipModel(model, card_from_pipeline(model, level_shares(cached), drop_last))
+    finally:
+        cached.unpersist()
 
 
 def train_linear(train: DataFrame) -> TipModel:

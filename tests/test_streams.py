@@ -94,3 +94,11 @@ def test_streaming_summary_equals_batch(spark, small):
     got = sorted(map(tuple, spark.read.parquet(f"{root}/out").collect()), key=repr)
     expected = sorted(map(tuple, daily_zone_summary(trips).collect()), key=repr)
     assert got == expected
+
+
+def test_typed_scan_keeps_forced_code_text(spark):
+    from farebox.sources.text_files import csv_typed_scan
+    folder = local(new_run_dir(spark, "typed"))
+    path = write_file(folder, "t.csv", [HEADER, "1,2024-01-01 10:00:00,1,007"])
+    row = csv_typed_scan(spark, [path], HEADER.split(","), {3: "string"}).first()
+    assert row["PULocationID"] == "007" and row["VendorID"] == 1
