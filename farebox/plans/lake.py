@@ -79,12 +79,14 @@ def convert_month_to_parquet(spark: SparkSession, tables_dir: str, colour: str =
 def backfill_lines_to_lake(lines: DataFrame, lake_root: str, quarantine_root: str) -> None:
     """Convert the files present in ``lines`` into the lake, replacing exactly their months.
 
-    All requested files are parsed in one scan and written in one job with
-    dynamic partition overwrite.
+    The files of each layout (colour) are parsed in one scan and written in
+    one job with dynamic partition overwrite, so every lake file carries
+    exactly its own colour's columns.
     """
-    parsed = parse_trip_lines(lines, keep=(FILE,))
-    write_lake_months(with_file_partitions(parsed.rows), lake_root)
-    parsed.malformed.write.mode("append").parquet(quarantine_root)
+    for header in distinct_headers(lines):
+        parsed = parse_trip_lines(lines, keep=(FILE,), headers=[header])
+        write_lake_months(with_file_partitions(parsed.rows), lake_root)
+        parsed.malformed.write.mode("append").parquet(quarantine_root)
 
 
 def backfill_months_to_lake(spark: SparkSession, tables_dir: str, months=DEFAULT_MONTHS, year: int = DEFAULT_YEAR,
@@ -242,3 +244,26 @@ def run_backfills(requests: DataFrame, manifest: DataFrame, attempts: DataFrame,
     report = decided.join(fetched.select("url", "status", "attempts"), "url", "left")
     return report.select("run_id", "month", "colour", "year", "file_name", "url", "last_success_at",
                          action.alias("action"), "attempts", "status")
+
+
+def reconcile_lake_months(lines: DataFrame, lake_root: str, quarantine_root: str) -> DataFrame:
+    """Per lake month: the file's data lines against the rows loaded plus the lines quarantined."""
+    from farebox.sources.csv_lines import data_lines
+
+    spark = lines.sparkSession
+    keys = ["colour", "year", "month"]
+    source = with_file_partitions(data_lines(lines).select(FILE)).groupBy(*keys).agg(F.count(F.lit(1)).alias("source_rows"))
+    lake = (spark.read.option("basePath", lake_root).parquet(lake_root).select(*keys)
+            .groupBy(*keys).agg(F.count(F.lit(1)).alias("lake_rows")))
+    quarantined = (with_file_partitions(spark.read.parquet(quarantine_root).select(FILE))
+                   .groupBy(*keys).agg(F.count(F.lit(1)).alias("quarantined_rows")))
+    joined = source.join(lake, keys, "full").join(quarantined, keys, "full").fillna(0, ["source_rows", "lake_rows", "quarantined_rows"])
+    return joined.withColumn("matches", F.col("source_rows") == F.col("lake_rows") + F.col("quarantined_rows"))
+
+
+def lake_month_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load every raw trip file into a fresh lake and check each month's rows against its file."""
+    root = new_run_dir(spark, "lake_check")
+    lines = raw_lines(spark, tables_dir)
+    backfill_lines_to_lake(lines, f"{root}/lake", f"{root}/quarantine")
+    return reconcile_lake_months(lines, f"{root}/lake", f"{root}/quarantine")

@@ -8,7 +8,7 @@ compares.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farebox.functions.columns import concat_label, to_day, to_month, truncate_to_day
@@ -214,3 +214,50 @@ FROM yellow_trips
 def profile_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each column's type and the row count of the trips without zero-passenger rows."""
     return profile_table(drop_zero_keep_null(trips_table(spark, tables_dir), "passenger_count"))
+
+
+def green_as_trips(green: DataFrame) -> DataFrame:
+    """Green trips under the yellow column names the reports use."""
+    return (green.withColumnRenamed("lpep_pickup_datetime", "tpep_pickup_datetime")
+            .withColumnRenamed("lpep_dropoff_datetime", "tpep_dropoff_datetime"))
+
+
+def green_dropoff_day_zone_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The drop-off day and zone report over the booked street-hail (green) trips."""
+    green = green_as_trips(read_table(spark, tables_dir, "green_trips"))
+    return dropoff_zone_report(green, zones_table(spark, tables_dir))
+
+
+GREEN_DROPOFF_DAY_ZONE_REPORT_SQL = """
+SELECT CAST(t.lpep_dropoff_datetime AS DATE) AS day, t.DOLocationID,
+       concat(coalesce(z.borough, ''), ' / ', coalesce(z.zone, '')) AS dropoff_zone,
+       count(*) AS trips, max(t.total_amount) AS max_total_amount, max(t.passenger_count) AS max_passenger_count
+FROM green_trips t JOIN taxi_zones z ON t.DOLocationID = z.location_id
+WHERE t.passenger_count IS DISTINCT FROM 0
+GROUP BY 1, 2, 3
+"""
+
+
+def pickup_zone_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips per pickup zone with their share of all trips, busiest first, to size hot keys.
+
+    The zone counts come from one partial aggregation; the total is their
+    sum over the (small) per-zone result, so the trips are read once.
+    """
+    trips = trips_table(spark, tables_dir)
+    per_zone = trips.groupBy("PULocationID").agg(F.count(F.lit(1)).alias("trips"))
+    everything = Window.partitionBy(F.lit(0))
+    labels = broadcast_if_small(zones_table(spark, tables_dir).select(
+        F.col("location_id").alias("PULocationID"), concat_label("borough", "zone").alias("pickup_zone")))
+    return (per_zone.join(labels, "PULocationID", "left")
+            .select("PULocationID", "pickup_zone", "trips",
+                    (F.col("trips") / F.sum("trips").over(everything)).alias("share"))
+            .orderBy(F.col("trips").desc(), F.col("PULocationID").asc()))
+
+
+PICKUP_ZONE_SKEW_SQL = """
+SELECT t.PULocationID, concat(coalesce(z.borough, ''), ' / ', coalesce(z.zone, '')) AS pickup_zone, t.trips,
+       t.trips / sum(t.trips) OVER () AS share
+FROM (SELECT PULocationID, count(*) AS trips FROM yellow_trips GROUP BY 1) t
+LEFT JOIN taxi_zones z ON z.location_id = t.PULocationID
+"""

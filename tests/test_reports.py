@@ -22,6 +22,8 @@ CASES = [
     (reports.route_trips_by_distance, reports.ROUTE_TRIPS_BY_DISTANCE_SQL),
     (reports.rows_outside_file_month, reports.ROWS_OUTSIDE_FILE_MONTH_SQL),
     (reports.audit_zero_values, reports.AUDIT_ZERO_VALUES_SQL),
+    (reports.green_dropoff_day_zone_report, reports.GREEN_DROPOFF_DAY_ZONE_REPORT_SQL),
+    (reports.pickup_zone_skew, reports.PICKUP_ZONE_SKEW_SQL),
     (warehouse.count_zone_trips_in_range, warehouse.COUNT_ZONE_TRIPS_IN_RANGE_SQL),
     (warehouse.distinct_vendors_in_range, warehouse.DISTINCT_VENDORS_IN_RANGE_SQL),
     (warehouse.rows_per_partition, warehouse.ROWS_PER_PARTITION_SQL),

@@ -95,3 +95,9 @@ def test_stale_sources_edges(spark):
     ], "url string, attempted_at timestamp_ntz, status_code long, error string")
     got = {r["url"]: r["stale"] for r in lake.stale_sources(manifest, attempts, as_of, dt.timedelta(hours=24)).collect()}
     assert got == {"u1": False, "u2": True, "u3": True}
+
+
+def test_every_lake_month_reconciles(spark, medium):
+    rows = lake.lake_month_reconciliation(spark, medium).collect()
+    assert rows and all(r["matches"] for r in rows)
+    assert {r["colour"] for r in rows} == {"yellow", "green"}
