@@ -12,7 +12,7 @@ from farebox.functions.columns import concat_label, to_day
 
 # Dimension tables smaller than this many rows are broadcast to every task;
 # larger ones are joined by shuffle so that the broadcast never outgrows memory.
-BROADCAST_ROW_LIMIT = 1_000_000
+BROADCAST_ROW_LIMIT = 200_000
 
 
 def _col(c) -> Column:
