@@ -59,9 +59,21 @@ def load_lines(lines: DataFrame, target: str, quarantine: str, keep: tuple[str,
 
 def load_trip_file(spark: SparkSession, tables_dir: str, file: str = DEFAULT_FILE, clean=None,
                    suffix: str = "") -> LoadResult:
+    """Load one raw file into its table and quarantine, then reconcile the counts.
+
+    The reconciliation (source lines = loaded + quarantined, before any
+    cleaning) is stored beside the table; a load that lost lines raises.
+    """
     ensure_namespace(spark)
     base = f"{NAMESPACE}.{table_name_for(file)}{suffix}"
-    return load_lines(file_lines(spark, tables_dir, file), base, f"{base}_quarantine", clean=clean)
+    lines = file_lines(spark, tables_dir, file)
+    result = load_lines(lines, base, f"{base}_quarantine", clean=clean)
+    if clean is None:
+        check = ctas(reconcile_load(data_lines(lines), table_scan(spark, result.table), table_scan(spark, result.quarantine)),
+                     f"{base}_reconciliation")
+        if not check.first()["matches"]:
+            raise RuntimeError(f"load of {file} does not reconcile with its source lines")
+    return result
 
 
 def load_trip_csv_to_table(spark: SparkSession, tables_dir: str, file: str = DEFAULT_FILE) -> DataFrame:
@@ -72,8 +84,7 @@ def load_trip_csv_to_table(spark: SparkSession, tables_dir: str, file: str = DEF
 def reconcile_row_counts(spark: SparkSession, tables_dir: str, file: str = DEFAULT_FILE) -> DataFrame:
     """Load a file, then check that loaded plus quarantined rows equal its data lines."""
     result = load_trip_file(spark, tables_dir, file)
-    source = data_lines(file_lines(spark, tables_dir, file))
-    return reconcile_load(source, table_scan(spark, result.table), table_scan(spark, result.quarantine))
+    return table_scan(spark, f"{result.table}_reconciliation")
 
 
 def load_trips_without_zero_passengers(spark: SparkSession, tables_dir: str, file: str = DEFAULT_FILE) -> DataFrame:

@@ -84,53 +84,56 @@ def number_trip_rows(spark: SparkSession, tables_dir: str, order_by: str = "trip
     return with_row_index(trips(spark, tables_dir), order_by)
 
 
-def build_day_partitioned(spark: SparkSession, source: DataFrame, path: str) -> DataFrame:
+def build_day_partitioned(spark: SparkSession, source: DataFrame, path: str, name: str | None = None) -> DataFrame:
+    """Write ``source`` partitioned by pickup day at ``path``; optionally name it in the catalog."""
     ctas_partitioned(source, path, PICKUP, "day", "pickup_date")
-    return spark.read.parquet(path)
+    return external_table(spark, name, path) if name else spark.read.parquet(path)
 
 
-def build_month_partitioned(spark: SparkSession, source: DataFrame, path: str) -> DataFrame:
+def build_month_partitioned(spark: SparkSession, source: DataFrame, path: str, name: str | None = None) -> DataFrame:
+    """Write ``source`` partitioned by pickup month at ``path``; optionally name it in the catalog."""
     ctas_partitioned(source, path, PICKUP, "month", "pickup_month")
-    return spark.read.parquet(path)
+    return external_table(spark, name, path) if name else spark.read.parquet(path)
 
 
-def build_clustered(spark: SparkSession, source: DataFrame, path: str) -> DataFrame:
+def build_clustered(spark: SparkSession, source: DataFrame, path: str, name: str | None = None) -> DataFrame:
+    """Write ``source`` by pickup day, clustered by pickup zone; optionally name it in the catalog."""
     ctas_clustered(source, path, PICKUP, "PULocationID", "pickup_date")
-    return spark.read.parquet(path)
+    return external_table(spark, name, path) if name else spark.read.parquet(path)
 
 
 def build_day_partitioned_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips written partitioned by pickup day, read back."""
     path = f"{new_run_dir(spark, 'trips_partitioned')}/trips_partitioned"
-    build_day_partitioned(spark, trips(spark, tables_dir), path)
-    return build_day_partitioned(spark, trips(spark, tables_dir), path)
+    build_day_partitioned(spark, trips(spark, tables_dir), path, "trips_partitioned")
+    return build_day_partitioned(spark, trips(spark, tables_dir), path, "trips_partitioned")
 
 
 def build_month_partitioned_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips written partitioned by the first day of the pickup month, read back."""
     path = f"{new_run_dir(spark, 'trips_by_month')}/trips_by_month"
-    build_month_partitioned(spark, trips(spark, tables_dir), path)
-    return build_month_partitioned(spark, trips(spark, tables_dir), path)
+    build_month_partitioned(spark, trips(spark, tables_dir), path, "trips_by_month")
+    return build_month_partitioned(spark, trips(spark, tables_dir), path, "trips_by_month")
 
 
 def build_clustered_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips partitioned by pickup day with files clustered by pickup zone, read back."""
     path = f"{new_run_dir(spark, 'trips_clustered')}/trips_clustered"
-    build_clustered(spark, trips(spark, tables_dir), path)
-    return build_clustered(spark, trips(spark, tables_dir), path)
+    build_clustered(spark, trips(spark, tables_dir), path, "trips_clustered")
+    return build_clustered(spark, trips(spark, tables_dir), path, "trips_clustered")
 
 
 def rows_per_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows in each day partition of the day-partitioned trips, largest first."""
     path = f"{new_run_dir(spark, 'trips_partitioned')}/trips_partitioned"
-    table = build_day_partitioned(spark, trips(spark, tables_dir), path)
+    table = build_day_partitioned(spark, trips(spark, tables_dir), path, "trips_partitioned")
     return partition_stats(table, "pickup_date", "trips_partitioned", "yyyyMMdd")
 
 
 def rows_per_month_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows in each month partition of the month-partitioned trips, largest first."""
     path = f"{new_run_dir(spark, 'trips_by_month')}/trips_by_month"
-    table = build_month_partitioned(spark, trips(spark, tables_dir), path)
+    table = build_month_partitioned(spark, trips(spark, tables_dir), path, "trips_by_month")
     return partition_stats(table, "pickup_month", "trips_by_month", "yyyyMM")
 
 

@@ -24,7 +24,9 @@ def external_table(spark: SparkSession, name: str, pattern: str, fmt: str = "par
 
 
 def table_scan(spark: SparkSession, name: str) -> DataFrame:
-    """Read a catalog table, listing its files afresh."""
+    """Read a catalog table, listing its files (and partition folders) afresh."""
+    if any(c.isPartition for c in spark.catalog.listColumns(name)):
+        spark.catalog.recoverPartitions(name)
     spark.catalog.refreshTable(name)
     return spark.table(name)
 
