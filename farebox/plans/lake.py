@@ -91,16 +91,11 @@ def backfill_lines_to_lake(lines: DataFrame, lake_root: str, quarantine_root: st
 
 def backfill_months_to_lake(spark: SparkSession, tables_dir: str, months=DEFAULT_MONTHS, year: int = DEFAULT_YEAR,
                             colour: str = DEFAULT_COLOUR) -> DataFrame:
-    """Convert a list of months of one colour and year into the lake, then read the lake back.
-
-    The backfill runs twice to show that a rerun replaces the same months
-    and adds nothing.
-    """
+    """Convert a list of months of one colour and year into the lake, then read the lake back."""
     root = new_run_dir(spark, "lake")
     wanted = [file_name(colour, year, m) for m in sorted(set(months)) if 1 <= m <= 12]
     lines = raw_lines(spark, tables_dir).where(F.col(FILE).isin(*wanted))
-    for _ in range(2):
-        backfill_lines_to_lake(lines, f"{root}/lake", f"{root}/quarantine")
+    backfill_lines_to_lake(lines, f"{root}/lake", f"{root}/quarantine")
     return read_lake(spark, f"{root}/lake")
 
 

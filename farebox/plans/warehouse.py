@@ -43,7 +43,6 @@ def register_external_trip_table(spark: SparkSession, tables_dir: str, name: str
     Registering again replaces the definition; the files are never touched.
     """
     pattern = pattern or table_path(tables_dir, "yellow_trips")
-    external_table(spark, name, pattern)
     return external_table(spark, name, pattern)
 
 
@@ -56,9 +55,7 @@ def copy_trip_table(spark: SparkSession, tables_dir: str, namespace: str = "trip
                     table: str = "trips_copy") -> DataFrame:
     """Create or replace an unpartitioned managed copy of the trips inside a namespace."""
     _namespace(spark, namespace)
-    name = f"{namespace}.{table}"
-    ctas(trips(spark, tables_dir), name)
-    return ctas(trips(spark, tables_dir), name)
+    return ctas(trips(spark, tables_dir), f"{namespace}.{table}")
 
 
 def create_empty_trip_table(spark: SparkSession, tables_dir: str, namespace: str = "trip_warehouse",
@@ -105,21 +102,18 @@ def build_clustered(spark: SparkSession, source: DataFrame, path: str, name: str
 def build_day_partitioned_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips written partitioned by pickup day, read back."""
     path = f"{new_run_dir(spark, 'trips_partitioned')}/trips_partitioned"
-    build_day_partitioned(spark, trips(spark, tables_dir), path, "trips_partitioned")
     return build_day_partitioned(spark, trips(spark, tables_dir), path, "trips_partitioned")
 
 
 def build_month_partitioned_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips written partitioned by the first day of the pickup month, read back."""
     path = f"{new_run_dir(spark, 'trips_by_month')}/trips_by_month"
-    build_month_partitioned(spark, trips(spark, tables_dir), path, "trips_by_month")
     return build_month_partitioned(spark, trips(spark, tables_dir), path, "trips_by_month")
 
 
 def build_clustered_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips partitioned by pickup day with files clustered by pickup zone, read back."""
     path = f"{new_run_dir(spark, 'trips_clustered')}/trips_clustered"
-    build_clustered(spark, trips(spark, tables_dir), path, "trips_clustered")
     return build_clustered(spark, trips(spark, tables_dir), path, "trips_clustered")
 
 

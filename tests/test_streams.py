@@ -102,3 +102,13 @@ def test_typed_scan_keeps_forced_code_text(spark):
     path = write_file(folder, "t.csv", [HEADER, "1,2024-01-01 10:00:00,1,007"])
     row = csv_typed_scan(spark, [path], HEADER.split(","), {3: "string"}).first()
     assert row["PULocationID"] == "007" and row["VendorID"] == 1
+
+
+def test_zone_load_keeps_text_and_replaces_on_rerun(spark):
+    from farebox.plans.ingest import load_zone_file
+    folder = local(new_run_dir(spark, "zones"))
+    write_file(folder, "zones.csv", ["LocationID,Borough,Zone,service_zone", "1,North ,Élan,Airports",
+                                     "2,,Elan,", "3,Unknown,,"])
+    first = sorted(map(tuple, load_zone_file(spark, folder, "zone_test").collect()))
+    again = sorted(map(tuple, load_zone_file(spark, folder, "zone_test").collect()))
+    assert first == again == [(1, "North ", "Élan", "Airports"), (2, None, "Elan", None), (3, "Unknown", None, None)]

@@ -101,3 +101,14 @@ def test_every_lake_month_reconciles(spark, medium):
     rows = lake.lake_month_reconciliation(spark, medium).collect()
     assert rows and all(r["matches"] for r in rows)
     assert {r["colour"] for r in rows} == {"yellow", "green"}
+
+
+def test_reruns_replace_instead_of_appending(spark, small):
+    first = warehouse.copy_trip_table(spark, small).count()
+    assert warehouse.copy_trip_table(spark, small).count() == first
+    root = new_run_dir(spark, "rerun")
+    source = warehouse.trips(spark, small)
+    once = warehouse.build_clustered(spark, source, f"{root}/c", "rerun_clustered").count()
+    assert warehouse.build_clustered(spark, source, f"{root}/c", "rerun_clustered").count() == once == source.count()
+    assert warehouse.register_external_trip_table(spark, small, "rerun_external").count() == first
+    assert warehouse.register_external_trip_table(spark, small, "rerun_external").count() == first
