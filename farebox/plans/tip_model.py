@@ -8,7 +8,6 @@ under the same name replaces the old model.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.ml.functions import vector_to_array
 
 from farebox.ml.describe import feature_info
