@@ -15,6 +15,9 @@ from farebox.plans import ingest, lake, raw_files, reports, scoring, tip_model,
 from farebox.session import build_session
 
 MODULES = (reports, raw_files, warehouse, ingest, lake, tip_model, scoring)
+# Readers and steps shared by the jobs, not jobs themselves.
+HELPERS = frozenset({"colour_lines", "file_lines", "raw_lines", "trips", "trips_table", "zones_table",
+                     "yellow_features", "load_trip_file", "export_tip_model"})
 
 
 def jobs() -> dict:
@@ -23,7 +26,8 @@ def jobs() -> dict:
     for module in MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
-            if fn.__module__ == module.__name__ and not name.startswith("_") and params[:2] == ["spark", "tables_dir"]:
+            if (fn.__module__ == module.__name__ and not name.startswith("_") and name not in HELPERS
+                    and params[:2] == ["spark", "tables_dir"]):
                 found[name] = fn
     return found
 
