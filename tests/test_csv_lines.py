@@ -98,3 +98,44 @@ def test_union_of_months_reads_counts_as_double(spark, medium):
     union = raw_files.union_monthly_files(spark, medium)
     assert dict(union.dtypes)["passenger_count"] == "double"
     assert union.count() == raw_files.read_csv_with_type_overrides(spark, medium).count()
+
+
+def test_parser_matches_brute_force_on_random_lines(spark):
+    import random
+
+    rng = random.Random(11)
+    header = "VendorID,tpep_pickup_datetime,passenger_count,store_and_fwd_flag,PULocationID,fare_amount"
+
+    def field(kind):
+        roll = rng.random()
+        if roll < 0.08:
+            return ""
+        if roll < 0.12:  # deliberately broken values, made up for the test
+            return rng.choice(["x", "1.0.0", "2024/01/05 10:00:00", " 7", "1e", "-", "2024-02-30 10:00:00", "+"])
+        if kind == "long":
+            return rng.choice(["1", "-3", "007", "42", "1.0"])
+        if kind == "double":
+            return rng.choice(["1", "2.5", "-0.75", ".5", "3.", "1e3", "12.34"])
+        if kind == "timestamp_ntz":
+            return f"2024-0{rng.randint(1, 3)}-{rng.randint(1, 28):02d} {rng.randint(0, 23):02d}:{rng.randint(0, 59):02d}:00"
+        return rng.choice(["N", "Y", "", "é"])
+
+    kinds = [csv_type(c) for c in header.split(",")]
+    rows = [("f.csv", 0, header)]
+    for n in range(1, 3000):
+        fields = [field(k) for k in kinds]
+        if rng.random() < 0.05:
+            fields = fields[: rng.randint(1, len(fields) - 1)]
+        elif rng.random() < 0.03:
+            fields.append("extra")
+        text = ",".join(fields)
+        if rng.random() < 0.03:
+            text = ""
+        elif rng.random() < 0.05:
+            text += "\r"
+        rows.append(("f.csv", n, text))
+    bad, good = _brute_force(rows)
+    lines = spark.createDataFrame(rows, "file_name string, line_number long, line string")
+    parsed = parse_trip_lines(lines)
+    assert sorted(tuple(r) for r in parsed.malformed.collect()) == bad
+    assert parsed.rows.count() == good
