@@ -63,6 +63,34 @@ FROM yellow_trips WHERE fare_amount <> 0
 """
 
 
+DESCRIBE_MODEL_FEATURES_SQL = """
+WITH f AS (""" + BUILD_TIP_FEATURE_TABLE_SQL + """),
+t AS (SELECT * FROM f
+      WHERE (CAST(('0x' || substr(md5(CAST(trip_id AS VARCHAR)), 1, 8)) AS BIGINT) % 100) >= 20 AND tip_amount IS NOT NULL)
+SELECT 'passenger_count' AS feature, CAST(min(passenger_count) AS DOUBLE) AS min, CAST(max(passenger_count) AS DOUBLE) AS max, avg(passenger_count) AS mean,
+       stddev_samp(passenger_count) AS stddev, CAST(quantile_disc(passenger_count, 0.5) AS DOUBLE) AS median, CAST(NULL AS BIGINT) AS category_count,
+       count(*) FILTER (WHERE passenger_count IS NULL) AS null_count FROM t
+UNION ALL
+SELECT 'trip_distance' AS feature, CAST(min(trip_distance) AS DOUBLE) AS min, CAST(max(trip_distance) AS DOUBLE) AS max, avg(trip_distance) AS mean,
+       stddev_samp(trip_distance) AS stddev, CAST(quantile_disc(trip_distance, 0.5) AS DOUBLE) AS median, CAST(NULL AS BIGINT) AS category_count,
+       count(*) FILTER (WHERE trip_distance IS NULL) AS null_count FROM t
+UNION ALL
+SELECT 'fare_amount' AS feature, CAST(min(fare_amount) AS DOUBLE) AS min, CAST(max(fare_amount) AS DOUBLE) AS max, avg(fare_amount) AS mean,
+       stddev_samp(fare_amount) AS stddev, CAST(quantile_disc(fare_amount, 0.5) AS DOUBLE) AS median, CAST(NULL AS BIGINT) AS category_count,
+       count(*) FILTER (WHERE fare_amount IS NULL) AS null_count FROM t
+UNION ALL
+SELECT 'tolls_amount' AS feature, CAST(min(tolls_amount) AS DOUBLE) AS min, CAST(max(tolls_amount) AS DOUBLE) AS max, avg(tolls_amount) AS mean,
+       stddev_samp(tolls_amount) AS stddev, CAST(quantile_disc(tolls_amount, 0.5) AS DOUBLE) AS median, CAST(NULL AS BIGINT) AS category_count,
+       count(*) FILTER (WHERE tolls_amount IS NULL) AS null_count FROM t
+UNION ALL
+SELECT 'PULocationID', NULL, NULL, NULL, NULL, NULL, count(DISTINCT PULocationID), count(*) FILTER (WHERE PULocationID IS NULL) FROM t
+UNION ALL
+SELECT 'DOLocationID', NULL, NULL, NULL, NULL, NULL, count(DISTINCT DOLocationID), count(*) FILTER (WHERE DOLocationID IS NULL) FROM t
+UNION ALL
+SELECT 'payment_type', NULL, NULL, NULL, NULL, NULL, count(DISTINCT payment_type), count(*) FILTER (WHERE payment_type IS NULL) FROM t
+"""
+
+
 def encode_tip_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training rows as model inputs: imputed numbers and one-hot codes in one vector."""
     train, _ = split_rows(yellow_features(spark, tables_dir))

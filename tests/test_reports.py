@@ -33,6 +33,7 @@ CASES = [
     (lake.latest_fetch_status, lake.LATEST_FETCH_STATUS_SQL),
     (tip_model.split_training_rows, tip_model.SPLIT_TRAINING_ROWS_SQL),
     (tip_model.build_tip_feature_table, tip_model.BUILD_TIP_FEATURE_TABLE_SQL),
+    (tip_model.describe_model_features, tip_model.DESCRIBE_MODEL_FEATURES_SQL),
 ]
 
 
