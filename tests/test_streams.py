@@ -107,6 +107,7 @@ def test_typed_scan_keeps_forced_code_text(spark):
 def test_zone_load_keeps_text_and_replaces_on_rerun(spark):
     from farebox.plans.ingest import load_zone_file
     folder = local(new_run_dir(spark, "zones"))
+    # Zone rows made up for the test: a trailing blank, an accent, and missing names.
     write_file(folder, "zones.csv", ["LocationID,Borough,Zone,service_zone", "1,North ,Élan,Airports",
                                      "2,,Elan,", "3,Unknown,,"])
     first = sorted(map(tuple, load_zone_file(spark, folder, "zone_test").collect()))

@@ -112,3 +112,11 @@ def test_reruns_replace_instead_of_appending(spark, small):
     assert warehouse.build_clustered(spark, source, f"{root}/c", "rerun_clustered").count() == once == source.count()
     assert warehouse.register_external_trip_table(spark, small, "rerun_external").count() == first
     assert warehouse.register_external_trip_table(spark, small, "rerun_external").count() == first
+
+
+def test_scan_stats_show_pruning(spark, small):
+    stats = {r["layout"]: r for r in warehouse.layout_scan_stats(spark, small).collect()}
+    assert len({r["trips"] for r in stats.values()}) == 1
+    assert stats["plain"]["files_read"] >= 1
+    days = warehouse.trips(spark, small).select(F.to_date("tpep_pickup_datetime")).distinct().count()
+    assert 0 < stats["partitioned"]["files_read"] < days
