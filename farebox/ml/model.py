@@ -162,6 +162,7 @@ def regression_metrics(scored: DataFrame, label: str = LABEL, prediction: str =
 
     Two aggregation passes: the label mean first, then every sum around it,
     which keeps r2 and var free of the cancellation of one-pass formulas.
+    r2 is null when every label is the same.
     """
     rows = scored.where(F.col(label).isNotNull())
     mean_y = rows.agg(F.avg(label)).first()[0]
@@ -173,7 +174,30 @@ def regression_metrics(scored: DataFrame, label: str = LABEL, prediction: str =
         F.sum((y - p) * (y - p)).alias("_sse"),
         F.sum((y - m) * (y - m)).alias("_sst"),
         F.avg((p - m) * (p - m)).alias("var"),
-    ).select("mae", "mse", F.sqrt("mse").alias("rmse"), (F.lit(1.0) - F.col("_sse") / F.col("_sst")).alias("r2"), "var")
+    ).select("mae", "mse", F.sqrt("mse").alias("rmse"), (F.lit(1.0) - F.try_divide(F.col("_sse"), F.col("_sst"))).alias("r2"), "var")
+
+
+def grouped_regression_metrics(scored: DataFrame, group: str, label: str = LABEL, prediction: str = PREDICTION) -> DataFrame:
+    """:func:`regression_metrics` per value of ``group`` (a null group is its own).
+
+    The per-group label means are one small row per group, broadcast back
+    for the second pass, so a group holding most rows is still summed task
+    by task.
+    """
+    from farebox.operators.relational import broadcast_if_small
+
+    rows = scored.where(F.col(label).isNotNull())
+    means = broadcast_if_small(rows.groupBy(group).agg(F.avg(label).alias("_mean_y")))
+    y, p, m = F.col(label), F.col(prediction), F.col("_mean_y")
+    return rows.join(means, rows[group].eqNullSafe(means[group])).drop(means[group]).groupBy(group).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg(F.abs(y - p)).alias("mae"),
+        F.avg((y - p) * (y - p)).alias("mse"),
+        F.sum((y - p) * (y - p)).alias("_sse"),
+        F.sum((y - m) * (y - m)).alias("_sst"),
+        F.avg((p - m) * (p - m)).alias("var"),
+    ).select(group, "rows", "mae", "mse", F.sqrt("mse").alias("rmse"),
+             (F.lit(1.0) - F.try_divide(F.col("_sse"), F.col("_sst"))).alias("r2"), "var")
 
 
 def explain(model: TipModel, rows: DataFrame, top_k: int = 3, key: str = "trip_id") -> DataFrame:

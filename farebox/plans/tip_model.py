@@ -12,7 +12,16 @@ from pyspark.ml.functions import vector_to_array
 
 from farebox.ml.describe import feature_info
 from farebox.ml.features import encode_features, feature_rows, is_eval, split_rows
-from farebox.ml.model import PREDICTION, TipModel, explain, load_model, regression_metrics, save_model, train_linear
+from farebox.ml.model import (
+    PREDICTION,
+    TipModel,
+    explain,
+    grouped_regression_metrics,
+    load_model,
+    regression_metrics,
+    save_model,
+    train_linear,
+)
 from farebox.ml.tuning import tune_linear
 from farebox.operators.layout import ctas, ctas_partitioned
 from farebox.plans.ingest import NAMESPACE, ensure_namespace
@@ -126,6 +135,14 @@ def evaluate_tip_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return regression_metrics(model.predict(held))
 
 
+def tip_model_metrics_by_payment_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out quality of the tip model per payment type: cash tips are always 0, card tips are not."""
+    features = yellow_features(spark, tables_dir)
+    model = fit_and_store(spark, features)
+    _, held = split_rows(features)
+    return grouped_regression_metrics(model.predict(held), "payment_type")
+
+
 def evaluate_tip_model_on_green(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The yellow-trained tip model measured on every green trip with a fare and a tip."""
     model = fit_and_store(spark, yellow_features(spark, tables_dir))

@@ -129,3 +129,16 @@ def test_exact_median_is_lower_middle_value(spark):
     even = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (4.0,)], "x double")
     assert lower_median(even, "x") == 2.0
     assert lower_median(spark.createDataFrame([(None,)], "x double"), "x") is None
+
+
+def test_grouped_metrics_agree_with_overall(spark, fitted):
+    from farebox.ml.model import grouped_regression_metrics
+    _, held, model = fitted
+    scored = model.predict(held)
+    groups = grouped_regression_metrics(scored, "payment_type").collect()
+    overall = regression_metrics(scored).first()
+    total = sum(r["rows"] for r in groups)
+    assert total == scored.where(F.col("tip_amount").isNotNull()).count()
+    assert math.isclose(sum(r["mse"] * r["rows"] for r in groups) / total, overall["mse"], rel_tol=1e-9)
+    one = grouped_regression_metrics(scored.withColumn("g", F.lit(1)), "g").first()
+    assert math.isclose(one["r2"], overall["r2"], rel_tol=1e-9) and math.isclose(one["var"], overall["var"], rel_tol=1e-9)
