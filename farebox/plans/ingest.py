@@ -49,11 +49,14 @@ def load_lines(lines: DataFrame, target: str, quarantine: str, keep: tuple[str,
 
     ``clean`` optionally transforms the parsed rows before they are written.
     """
-    parsed = parse_trip_lines(lines, keep=keep)
-    rows = parsed.rows if clean is None else clean(parsed.rows)
-    replace_table(rows, target)
-    append_table(rows, target)
-    ctas(parsed.malformed, quarantine)
+    parsed = parse_trip_lines(lines, keep=keep, cache=True)
+    try:
+        rows = parsed.rows if clean is None else clean(parsed.rows)
+        replace_table(rows, target)
+        append_table(rows, target)
+        ctas(parsed.malformed, quarantine)
+    finally:
+        parsed.release()
     return LoadResult(target, quarantine)
 
 

@@ -58,9 +58,12 @@ def read_lake(spark: SparkSession, lake_root: str, schema: T.StructType = YELLOW
 def convert_lines_to_lake(lines: DataFrame, lake_root: str, quarantine_path: str, colour: str, year: int,
                           month: int) -> str:
     """One colour-month of raw lines into its lake folder; malformed lines to a quarantine."""
-    parsed = parse_trip_lines(lines)
-    path = publish_month(parsed.rows, lake_root, colour, year, month)
-    parsed.malformed.write.mode("overwrite").parquet(quarantine_path)
+    parsed = parse_trip_lines(lines, cache=True)
+    try:
+        path = publish_month(parsed.rows, lake_root, colour, year, month)
+        parsed.malformed.write.mode("overwrite").parquet(quarantine_path)
+    finally:
+        parsed.release()
     return path
 
 
@@ -84,9 +87,12 @@ def backfill_lines_to_lake(lines: DataFrame, lake_root: str, quarantine_root: st
     exactly its own colour's columns.
     """
     for header in distinct_headers(lines):
-        parsed = parse_trip_lines(lines, keep=(FILE,), headers=[header])
-        write_lake_months(with_file_partitions(parsed.rows), lake_root)
-        parsed.malformed.write.mode("append").parquet(quarantine_root)
+        parsed = parse_trip_lines(lines, keep=(FILE,), headers=[header], cache=True)
+        try:
+            write_lake_months(with_file_partitions(parsed.rows), lake_root)
+            parsed.malformed.write.mode("append").parquet(quarantine_root)
+        finally:
+            parsed.release()
 
 
 def backfill_months_to_lake(spark: SparkSession, tables_dir: str, months=DEFAULT_MONTHS, year: int = DEFAULT_YEAR,

@@ -34,10 +34,19 @@ TEXT = "line"
 
 
 class ParsedLines(NamedTuple):
-    """Typed rows of well-formed lines and the quarantine of malformed ones."""
+    """Typed rows of well-formed lines and the quarantine of malformed ones.
+
+    With ``cache=True`` both come from one persisted parse; call
+    :meth:`release` once both have been written.
+    """
 
     rows: DataFrame
     malformed: DataFrame
+    cached: tuple = ()
+
+    def release(self) -> None:
+        for frame in self.cached:
+            frame.unpersist()
 
 
 def clean_text(c: Column | str = TEXT) -> Column:
@@ -101,7 +110,8 @@ def _typed(raw: Column, spark_type: str) -> Column:
 
 
 def _parse_layout(body: DataFrame, header: str, type_of: Callable[[str], str], keep: tuple[str, ...],
-                  overrides: Mapping[int, str] | None, value_type_of: Callable[[str], str] | None) -> tuple[DataFrame, DataFrame]:
+                  overrides: Mapping[int, str] | None, value_type_of: Callable[[str], str] | None,
+                  cache: bool = False) -> tuple[DataFrame, DataFrame, DataFrame | None]:
     columns = header.split(",")
     types = [overrides.get(i, type_of(c)) if overrides else type_of(c) for i, c in enumerate(columns)]
     value_types = [value_type_of(c) for c in columns] if value_type_of else types
@@ -117,17 +127,26 @@ def _parse_layout(body: DataFrame, header: str, type_of: Callable[[str], str], k
         .when(~F.col("_text").rlike(line_pattern(types)) | out_of_range, F.lit("bad_value"))
     )
     part = part.withColumn("_reason", reason)
+    held = None
+    if cache:
+        # Judge and type every line once; rows and quarantine then read the kept result.
+        part = part.select(*[F.col(k) for k in dict.fromkeys((*keep, FILE, NUMBER, TEXT))], "_reason",
+                           *[_typed(r, t).alias(f"_v{i}") for i, (r, t) in enumerate(zip(raw, value_types))]).persist()
+        held = part
+        values = [F.col(f"_v{i}") for i in range(len(columns))]
+    else:
+        values = [_typed(r, t) for r, t in zip(raw, value_types)]
     rows = part.where(F.col("_reason").isNull()).select(
         *[F.col(k) for k in keep],
-        *[_typed(r, t).alias(c) for r, t, c in zip(raw, value_types, columns)],
+        *[v.alias(c) for v, c in zip(values, columns)],
     )
     malformed = part.where(F.col("_reason").isNotNull()).select(FILE, NUMBER, F.col("_reason").alias("reason"), TEXT)
-    return rows, malformed
+    return rows, malformed, held
 
 
 def parse_trip_lines(lines: DataFrame, keep: tuple[str, ...] = (), type_of: Callable[[str], str] = csv_type,
                      overrides: Mapping[int, str] | None = None, headers: list[str] | None = None,
-                     value_type_of: Callable[[str], str] | None = None) -> ParsedLines:
+                     value_type_of: Callable[[str], str] | None = None, cache: bool = False) -> ParsedLines:
     """Typed rows and quarantined lines of trip files given as lines.
 
     ``keep`` lists columns of ``lines`` to carry into the rows (for example
@@ -143,12 +162,12 @@ def parse_trip_lines(lines: DataFrame, keep: tuple[str, ...] = (), type_of: Call
     if not layouts:
         empty = body.where(F.lit(False))
         return ParsedLines(empty.select(*keep), empty.select(FILE, NUMBER, F.lit(None).cast("string").alias("reason"), TEXT))
-    parts = [_parse_layout(body, h, type_of, keep, overrides, value_type_of) for h in layouts]
-    rows, malformed = parts[0]
-    for r, m in parts[1:]:
+    parts = [_parse_layout(body, h, type_of, keep, overrides, value_type_of, cache) for h in layouts]
+    rows, malformed, _ = parts[0]
+    for r, m, _ in parts[1:]:
         rows = rows.unionByName(r, allowMissingColumns=True)
         malformed = malformed.unionByName(m)
-    return ParsedLines(rows, malformed)
+    return ParsedLines(rows, malformed, tuple(p[2] for p in parts if p[2] is not None))
 
 
 def text_fields(lines: DataFrame, header: str, keep: tuple[str, ...] = ()) -> DataFrame:
