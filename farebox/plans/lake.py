@@ -268,3 +268,30 @@ def lake_month_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame
     lines = raw_lines(spark, tables_dir)
     backfill_lines_to_lake(lines, f"{root}/lake", f"{root}/quarantine")
     return reconcile_lake_months(lines, f"{root}/lake", f"{root}/quarantine")
+
+
+def ledger_entries(results: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Fetch results as new ledger rows, numbered after the ledger's largest attempt id.
+
+    A fetched file is logged as status 200 with its bytes; a failed one
+    with no status and the error text.  Attempt ids are gapless in URL order.
+    """
+    from farebox.operators.indexing import with_row_index
+
+    start = ledger.agg(F.coalesce(F.max("attempt_id"), F.lit(0))).first()[0]
+    ok = F.col("status") == "ok"
+    rows = results.select(
+        "url", F.col("fetched_at").alias("attempted_at"), F.col("attempts").alias("attempt"),
+        F.when(ok, F.lit(200).cast("long")).alias("status_code"),
+        F.when(ok, F.col("bytes")).cast("long").alias("bytes_received"),
+        F.when(~ok, F.col("status")).alias("error"),
+    )
+    numbered = with_row_index(rows, "url", "_n")
+    return numbered.select((F.col("_n") + F.lit(start) + 1).cast("long").alias("attempt_id"),
+                           *[c for c in ledger.columns if c != "attempt_id"])
+
+
+def append_fetch_results(results: DataFrame, ledger: DataFrame, target: str) -> DataFrame:
+    """Write the ledger with the new fetch results appended to ``target`` and read it back."""
+    ledger.unionByName(ledger_entries(results, ledger)).write.mode("overwrite").parquet(target)
+    return ledger.sparkSession.read.parquet(target)

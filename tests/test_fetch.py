@@ -50,3 +50,19 @@ def test_backfill_runner_skips_fresh_files_and_loads_the_rest(spark):
     lake = read_lake(spark, f"{root}/lake")
     assert lake.groupBy("month").count().collect() == [(1, 2)]
     assert lake.where(F.col("colour") == "yellow").count() == 2
+
+
+def test_ledger_entries_continue_attempt_ids(spark):
+    from farebox.plans.lake import append_fetch_results
+
+    ledger = spark.createDataFrame(
+        [(7, "u1", dt.datetime(2024, 1, 1), 1, 500, None, "HTTP 500"), (7, "u1", dt.datetime(2024, 1, 1), 1, 500, None, "HTTP 500")],
+        "attempt_id long, url string, attempted_at timestamp_ntz, attempt long, status_code long, bytes_received long, error string")
+    results = spark.createDataFrame(
+        [("u2", "/x/u2", 10, 1, "ok", dt.datetime(2024, 5, 1)), ("u1", None, None, 4, "failed: gone", dt.datetime(2024, 5, 1))],
+        "url string, path string, bytes long, attempts long, status string, fetched_at timestamp_ntz")
+    out = append_fetch_results(results, ledger, f"{local(new_run_dir(spark, 'ledger'))}/ledger")
+    new = sorted((r["attempt_id"], r["url"], r["status_code"], r["bytes_received"], r["error"])
+                 for r in out.where("attempt_id > 7").collect())
+    assert new == [(8, "u1", None, None, "failed: gone"), (9, "u2", 200, 10, None)]
+    assert out.count() == 4 and out.schema == ledger.schema
