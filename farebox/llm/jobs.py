@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.llm.decontamination import benchmark_passages
 from farebox.llm.mixing import mix_copies
 from farebox.llm.near_duplicates import near_duplicate_groups
+from farebox.llm.personal_data import personal_data
+from farebox.llm.quality import QualityModel, score_quality, train_quality
+from farebox.llm.rules import apply_rules
 from farebox.llm.sharding import assign_shards, number_in_shards, stored_bytes
-from farebox.session import read_table
+from farebox.llm.toxicity import score_toxicity, train_toxicity
+from farebox.llm.warc import read_archives, write_archives
+from farebox.session import new_run_dir, read_table
 
 SHARDS = 16
 
@@ -45,3 +50,56 @@ def find_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
         "row.doc_id", "n_words", F.size("hits").cast("long").alias("n_hit"), F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"), (F.size("hits") > 0).alias("contaminated"),
     )
+
+
+def fold(folds: int) -> Column:
+    """The fold of a document, from its id alone."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
+def quality_model(spark: SparkSession, tables_dir: str) -> QualityModel:
+    """A quality model from the documents and the positive labels outside fold 1 of 3, which stays for tests."""
+    labels = read_table(spark, tables_dir, "labels").filter(fold(3) != 1)
+    trusted = labels.groupBy("doc_id").agg(F.min("quality").alias("quality")).filter("quality = 1")
+    return train_quality(read_table(spark, tables_dir, "documents"), trusted)
+
+
+def score_document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document, 0 to 1, and whether its label was held out of training."""
+    scored = score_quality(read_table(spark, tables_dir, "documents"), quality_model(spark, tables_dir), carry=["doc_id"]).select("row.doc_id", "score")
+    held_out = F.coalesce(fold(3) == 1, F.lit(False))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def score_document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, 0 to 1; labels of fold 2 of 4 are held out of training."""
+    docs = read_table(spark, tables_dir, "documents")
+    model = train_toxicity(docs, read_table(spark, tables_dir, "labels").filter(fold(4) != 2))
+    scored = score_toxicity(docs, model, carry=["doc_id"]).select("row.doc_id", "score")
+    held_out = F.coalesce(fold(4) == 2, F.lit(False))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def apply_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rule counts, language distances and the verdict for every document."""
+    found = apply_rules(read_table(spark, tables_dir, "documents"), carry=["doc_id"])
+    return found.select(
+        "row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "kinds_distance", "common_distance")
+
+
+def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spans of personal data in every document, with counts of the four main kinds."""
+    found = personal_data(read_table(spark, tables_dir, "documents"), carry=["doc_id"])
+    main = ["email", "ip", "card", "phone"]
+    of = lambda *kinds: F.filter("spans", lambda s: s["kind"].isin(*kinds))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+    return found.select(
+        "row.doc_id", *[F.size(of(k)).cast("long").alias(f"n_{k}") for k in main],
+        F.sha2(listed(of(*main)).cast("binary"), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All pages written to WARC archives in the shared folder and read back."""
+    path = new_run_dir(spark, "archives")
+    write_archives(read_table(spark, tables_dir, "pages"), path)
+    return read_archives(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
