@@ -66,7 +66,8 @@ def mix_copies(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: flo
         "_order", "_place",
     )
     first = ordered.groupBy("source").agg(F.min("_place").alias("_first")).withColumnRenamed("source", "_source")
-    first = first.join(targets, F.col("_source").eqNullSafe(F.col("source"))).drop("source")
+    # Read from a table of its own, the small side leaves the join free to split a source that holds many rows.
+    first = cut_lineage(first.join(targets, F.col("_source").eqNullSafe(F.col("source"))).drop("source"))
     expected = F.coalesce(F.col("target") / F.nullif(F.col("source_size"), F.lit(0)), F.lit(0.0))
     offset = F.pmod(F.xxhash64(F.lit(seed), F.coalesce("_source", F.lit(""))), F.lit(1 << 20)) / float(1 << 20)
     place = F.col("_place") - F.col("_first")
