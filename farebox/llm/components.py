@@ -11,18 +11,21 @@ from farebox.session import cut_lineage
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and its ``component``, the smallest node that it reaches, for links ``a``, ``b``.
 
-    In each round a node takes the smallest label among its neighbours and
-    then the label that this label itself has, so labels travel twice as far each time.
-    The rounds end when no label changes.  Labels are cut from their lineage in the shared checkpoint folder.
+    Nodes point at smaller nodes, at first at themselves.  In each round the smallest node known two steps beyond
+    any neighbour is offered to a node and to the one it points at, so whole trees move
+    at once and the rounds grow with the logarithm of the nodes, also along chains.  They
+    end when nothing moves.  Each round is cut from its lineage in the shared checkpoint folder.
     """
     both = links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
     both = cut_lineage(both)
-    labels = cut_lineage(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("near")).select("node", F.least("node", "near").alias("component")))
+    labels = cut_lineage(both.select(F.col("a").alias("node")).distinct().select("node", F.col("node").alias("points"), F.col("node").alias("component")))
     while True:
-        near = both.join(labels.withColumnRenamed("node", "b"), "b").groupBy(F.col("a").alias("node")).agg(F.min("component").alias("near"))
-        hooked = labels.join(near, "node").select("node", F.col("component").alias("was"), F.least("component", "near").alias("label"))
-        target = labels.select(F.col("node").alias("label"), F.col("component").alias("further"))
-        moved = cut_lineage(hooked.join(target, "label").select("node", F.least("label", "further").alias("component"), "was"))
-        labels = moved.select("node", "component")
+        near = both.join(labels.select(F.col("node").alias("b"), "component"), "b").groupBy(F.col("a").alias("node")).agg(F.min("component").alias("near"))
+        offers = labels.join(near, "node").withColumn("least", F.least("near", "component"))
+        offers = offers.select(F.explode(F.array(F.struct("node", F.least("points", "least").alias("points")), F.struct(F.col("points").alias("node"), F.col("least").alias("points")))).alias("offer"))
+        points = cut_lineage(offers.groupBy("offer.node").agg(F.min("offer.points").alias("points")))
+        beyond = points.select(F.col("node").alias("points"), F.col("points").alias("component"))
+        moved = cut_lineage(points.join(beyond, "points").join(labels.select("node", F.col("component").alias("was")), "node"))
+        labels = moved.select("node", "points", "component")
         if moved.filter("component <> was").isEmpty():
-            return labels
+            return labels.select("node", "component")
