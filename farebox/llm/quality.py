@@ -103,9 +103,22 @@ def fit_quality(trusted: np.ndarray, unlabelled: np.ndarray, bins: int = 24, ste
     return model
 
 
-def sample_rows(rows: DataFrame, most: int, key: str = "doc_id") -> DataFrame:
-    """At most ``most`` rows, chosen by a hash of the key so that reruns agree."""
-    return rows.orderBy(F.xxhash64(key), key).limit(most)
+def sample_rows(rows: DataFrame, most: int, key: str) -> DataFrame:
+    """About ``most`` rows, chosen by the hashes of their keys, so that reruns agree."""
+    share = most / max(1, rows.count())
+    return rows.filter(F.pmod(F.xxhash64(key), F.lit(1 << 30)) < share * (1 << 30))
+
+
+def sample_texts(docs: DataFrame, most: int, ids: DataFrame | None = None, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """``doc_id`` and ``text`` of about ``most`` documents, of those in ``ids`` if given.
+
+    Only the ids decide, so whole texts never move to be sorted.  An id that repeats gives one text.
+    """
+    if ids is None:
+        rows = sample_rows(docs, most, doc_id)
+    else:
+        rows = docs.join(F.broadcast(sample_rows(ids.select(doc_id), most, doc_id).distinct()), doc_id)
+    return rows.groupBy(F.col(doc_id).alias("doc_id")).agg(F.min(F.coalesce(text, F.lit(""))).alias("text"))
 
 
 def _traits(texts: Iterator[bytes]) -> list[list]:
@@ -113,12 +126,12 @@ def _traits(texts: Iterator[bytes]) -> list[list]:
 
 
 def train_quality(docs: DataFrame, trusted: DataFrame, most: int = 20_000, doc_id: str = "doc_id", text: str = "text") -> QualityModel:
-    """Fit on at most ``most`` texts of each kind: those whose ids are in ``trusted``, and any of ``docs``.
+    """Fit on about ``most`` texts of each kind: those whose ids are in ``trusted``, and any of ``docs``.
 
     Traits are computed in the tasks; only they reach the driver.  Without trusted texts every score is 0.5.
     """
-    take = lambda rows: np.array([r["traits"] for r in map_texts(sample_rows(rows, most, doc_id), _traits, "traits array<double>", text, []).select("traits").collect()])
-    good, any_ = take(docs.join(trusted.select(doc_id).distinct(), doc_id, "left_semi")), take(docs)
+    traits = lambda rows: np.array([r["traits"] for r in map_texts(rows, _traits, "traits array<double>", carry=["doc_id"]).select("traits").collect()])
+    good, any_ = traits(sample_texts(docs, most, trusted, doc_id, text)), traits(sample_texts(docs, most, None, doc_id, text))
     if not len(good):
         return QualityModel(np.zeros((12, 1)), np.zeros(24), 0.5)
     return fit_quality(good, any_)

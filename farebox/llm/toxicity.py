@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.llm.quality import sample_rows
+from farebox.llm.quality import sample_texts
 from farebox.llm.words import map_texts, mixed
 
 SIZES = (3, 4, 5, 6)
@@ -116,9 +116,10 @@ def fit_toxicity(texts: list[bytes], toxic: np.ndarray, dimensions: int = 8, ste
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, most: int = 4_000, doc_id: str = "doc_id", text: str = "text", label: str = "toxic") -> ToxicityModel:
-    """Fit on at most ``most`` labelled texts; rows without a label or id are left out."""
+    """Fit on about ``most`` labelled texts; rows without a label or id are left out."""
     known = labels.filter(F.col(label).isNotNull()).groupBy(doc_id).agg(F.max(label).alias("label"))
-    rows = sample_rows(docs.select(doc_id, F.coalesce(text, F.lit("")).alias("text")).join(known, doc_id), most, doc_id).collect()
+    texts = sample_texts(docs, most, known, doc_id, text)
+    rows = texts.join(known.withColumnRenamed(doc_id, "doc_id"), "doc_id").orderBy("doc_id").collect()
     return fit_toxicity([r["text"].encode() for r in rows], np.array([r["label"] for r in rows], float))
 
 
