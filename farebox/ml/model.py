@@ -138,9 +138,13 @@ def fit_pipeline(train: DataFrame, regression: LinearRegression, drop_last: bool
 
 
 def train_linear(train: DataFrame) -> TipModel:
-    """Unpenalised least squares with an intercept, solved from the normal equations."""
+    """Unpenalised least squares with an intercept, solved from the normal equations.
+
+    Collinear columns make these singular.  The solver then iterates over them, which
+    are small and on the driver, so it can go on until the fit is exact.
+    """
     regression = LinearRegression(featuresCol="features", labelCol=LABEL, predictionCol="_fitted",
-                                  solver="normal", regParam=0.0, fitIntercept=True, standardization=False)
+                                  solver="normal", maxIter=20_000, tol=1e-14, regParam=0.0, fitIntercept=True, standardization=False)
     return fit_pipeline(train, regression, drop_last=True)
 
 

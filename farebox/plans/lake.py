@@ -101,6 +101,8 @@ def backfill_months_to_lake(spark: SparkSession, tables_dir: str, months=DEFAULT
     root = new_run_dir(spark, "lake")
     wanted = [file_name(colour, year, m) for m in sorted(set(months)) if 1 <= m <= 12]
     lines = raw_lines(spark, tables_dir).where(F.col(FILE).isin(*wanted))
+    if lines.isEmpty():  # no requested month has a file
+        return spark.createDataFrame([], T.StructType(YELLOW_CSV_SCHEMA.fields + LAKE_PARTITIONS.fields))
     backfill_lines_to_lake(lines, f"{root}/lake", f"{root}/quarantine")
     return read_lake(spark, f"{root}/lake")
 

@@ -80,6 +80,12 @@ def union_monthly_files(spark: SparkSession, tables_dir: str, colour: str = "yel
     headers = distinct_headers(lines)
     if not headers:
         return spark.createDataFrame([], csv_schema(YELLOW_CSV_COLUMNS))
+    texts = {f.name for f in csv_schema([c for h in headers for c in h.split(",")]).fields if f.dataType.simpleString() == "string"}
+
+    def declared(column: str, inferred: dict[str, str]) -> str:
+        """A file's own type for a column; one that is declared as text stays text, with its leading zeros."""
+        return "string" if column in texts else inferred.get(column, "string")
+
     frames = []
     for header in headers:
         inferred: dict[str, dict[str, str]] = {}
@@ -92,6 +98,7 @@ def union_monthly_files(spark: SparkSession, tables_dir: str, colour: str = "yel
             types = dict(signature)
             group = lines.where(F.col(FILE).isin(*names))
             # Lines are judged by the declared types and valued by the group's own types.
-            typed = parse_trip_lines(group, headers=[header], value_type_of=lambda c, m=types: m.get(c, "string"))
+            typed = parse_trip_lines(group, headers=[header], value_type_of=lambda c, m=types: declared(c, m))
             frames.append(typed.rows)
-    return union_months(frames, csv_schema(headers[0].split(",")))
+    columns = list(dict.fromkeys(c for header in headers for c in header.split(",")))
+    return union_months(frames, csv_schema(columns))

@@ -69,7 +69,7 @@ def fetch_partition(batches: Iterator[pd.DataFrame], landing: str, retries: int,
                     status = "ok"
                     break
                 except (OSError, urllib.error.URLError, ValueError) as error:
-                    status = f"failed: {type(error).__name__}: {error}"[:500]
+                    status = f"failed: {type(error).__name__}: {error}"
                     if attempts <= retries:
                         time.sleep(backoff * attempts)
             rows.append((url, target if status == "ok" else None, size, attempts, status, pd.Timestamp.now()))

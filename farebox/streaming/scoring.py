@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farebox.ml.model import TipModel
@@ -16,9 +15,6 @@ REQUEST_SCHEMA = T.StructType([
     T.StructField("body", T.StringType(), True),
 ])
 
-# How long a retried copy of a request may trail the original and still be recognised.
-DUPLICATE_HORIZON = "1 day"
-
 
 def request_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
     """Requests from Parquet files landing in ``landing``, oldest files first."""
@@ -28,16 +24,13 @@ def request_stream(spark: SparkSession, landing: str, files_per_batch: int = 1)
 def score_stream(model: TipModel, requests: DataFrame, target: str, quarantine: str, checkpoint: str) -> None:
     """Score each request once, however often it is retried, and quarantine malformed ones.
 
-    Copies of a request are identical, received at the same moment, so the
-    streaming deduplication keys on (request_id, received_at) under a
-    watermark: its state only covers the recent horizon.  Each batch's
+    Every request id is remembered, so a copy is recognised and a late request
+    is scored whenever it arrives.  The state grows with the ids; sessions from
+    :func:`farebox.session.build_session` keep it on disk.  Each batch's
     predictions and quarantine go to that batch's own folder, so a replay
     after a failure replaces rather than repeats them.
     """
-    # Watermarks need a zoned timestamp; the cast is for event-time tracking only.
-    timed = requests.withColumn("_event_time", F.col("received_at").cast("timestamp"))
-    unique = (timed.withWatermark("_event_time", DUPLICATE_HORIZON)
-              .dropDuplicates(["request_id", "_event_time"]).drop("_event_time"))
+    unique = requests.dropDuplicates(["request_id"])
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         write_batch(score_requests(model, batch), target, batch_id)
