@@ -112,13 +112,18 @@ def write_lake_months(df: DataFrame, lake_root: str, compression: str = "gzip")
     are range-partitioned on the month and a hash of the row, so a month
     far larger than the rest is split over many tasks rather than one.
     """
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        spread = F.xxhash64(*[F.col(c) for c in df.columns])
-        (df.repartitionByRange(F.col("colour"), F.col("year"), F.col("month"), spread)
-         .write.mode("overwrite").option("compression", compression)
-         .partitionBy("colour", "year", "month").parquet(lake_root))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    spread = F.xxhash64(*[F.col(c) for c in df.columns])
+    laid = df.repartitionByRange(F.col("colour"), F.col("year"), F.col("month"), spread)
+    replace_partitions(laid, lake_root, ("colour", "year", "month"), compression)
+
+
+def replace_partitions(df: DataFrame, path: str, keys: tuple[str, ...], compression: str = "gzip") -> None:
+    """Write ``df`` partitioned by ``keys``, replacing the partitions that it has rows for and no others."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", compression)
+     .partitionBy(*keys).parquet(path))
+
+
+def empty_partition(df: DataFrame, path: str, place: dict) -> None:
+    """Leave the partition at ``place`` (key to value) with no rows, but with the columns of ``df``."""
+    folder = "/".join([path.rstrip("/"), *[f"{k}={v}" for k, v in place.items()]])
+    df.drop(*place).limit(0).write.mode("overwrite").parquet(folder)

@@ -9,18 +9,19 @@ reloading February can never overwrite January.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farebox.functions.columns import dataset_name
-from farebox.operators.layout import publish_month, write_lake_months
+from farebox.operators.layout import empty_partition, publish_month, replace_partitions, write_lake_months
 from farebox.operators.relational import broadcast_if_small
 from farebox.plans.raw_files import raw_lines
 from farebox.schemas import YELLOW_CSV_SCHEMA, csv_schema
 from farebox.session import new_run_dir, read_table
-from farebox.sources.csv_lines import FILE, distinct_headers, parse_trip_lines
+from farebox.sources.csv_lines import FILE, distinct_headers, header_lines, parse_trip_lines
 
 DEFAULT_COLOUR = "yellow"
 DEFAULT_YEAR = 2024
@@ -84,13 +85,26 @@ def backfill_lines_to_lake(lines: DataFrame, lake_root: str, quarantine_root: st
 
     The files of each layout (colour) are parsed in one scan and written in
     one job with dynamic partition overwrite, so every lake file carries
-    exactly its own colour's columns.
+    exactly its own colour's columns.  The quarantine is partitioned by file and
+    replaced in the same way, so a rerun leaves both as they were.  A file
+    without valid rows leaves its month empty.
     """
+    files: dict[str, list[str]] = {}
+    for file, header in header_lines(lines).distinct().collect():  # one row per monthly file
+        files.setdefault(header, []).append(file)
     for header in distinct_headers(lines):
         parsed = parse_trip_lines(lines, keep=(FILE,), headers=[header], cache=True)
         try:
-            write_lake_months(with_file_partitions(parsed.rows), lake_root)
-            parsed.malformed.write.mode("append").parquet(quarantine_root)
+            months = with_file_partitions(parsed.rows)
+            write_lake_months(months, lake_root)
+            replace_partitions(parsed.malformed, quarantine_root, (FILE,))
+            loaded, rejected = ({r[0] for r in df.select(FILE).distinct().collect()} for df in (parsed.rows, parsed.malformed))
+            for file in files.get(header, []):
+                if file not in loaded:
+                    colour, year, month = re.match(FILE_NAME_PATTERN, file).groups()
+                    empty_partition(months, lake_root, {"colour": colour, "year": int(year), "month": int(month)})
+                if file not in rejected:
+                    empty_partition(parsed.malformed, quarantine_root, {FILE: file})
         finally:
             parsed.release()
 

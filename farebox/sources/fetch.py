@@ -26,6 +26,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farebox.session import cut_lineage
+
 # Ship this module's task code with each task, so executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -83,11 +85,14 @@ def fetch_manifest(manifest: DataFrame, landing: str, retries: int = 3, backoff:
     ``retries`` extra attempts follow a failed one.  ``mirrors`` maps URL
     prefixes to replacement prefixes (for example a ``file://`` mirror of
     the source site).  The manifest is spread over ``tasks`` tasks so that
-    downloads run side by side.
+    downloads run side by side.  They run once, in this call: the results are
+    stored, and reading them again downloads nothing.
     """
+    if "://" in landing or landing.startswith("file:"):
+        raise ValueError(f"the landing folder must be a plain path that every executor mounts, not {landing}")
     spark = manifest.sparkSession
     n = tasks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     options = dict(mirrors or {})
     spread = manifest.select("url", "file_name").repartition(n, F.col("url"))
-    return spread.mapInPandas(
-        lambda it: fetch_partition(it, landing, retries, backoff, timeout, options), RESULT_SCHEMA)
+    return cut_lineage(spread.mapInPandas(
+        lambda it: fetch_partition(it, landing, retries, backoff, timeout, options), RESULT_SCHEMA))

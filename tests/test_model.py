@@ -45,6 +45,13 @@ def test_fit_matches_numpy_least_squares(fitted):
     assert np.max(np.abs(pdf[PREDICTION].to_numpy() - expected) / np.maximum(np.abs(expected), 1.0)) < 1e-6
 
 
+def test_fit_is_exact_where_columns_are_collinear(spark, small):
+    train, _ = split_rows(yellow_features(spark, small))
+    pdf = train_linear(train).predict(train).toPandas()
+    expected = numpy_fit(pdf)
+    assert np.max(np.abs(pdf[PREDICTION].to_numpy() - expected) / np.maximum(np.abs(expected), 0.1)) < 1e-4
+
+
 def test_fare_weight_and_metrics_are_sane(fitted):
     _, held, model = fitted
     weights = {name: w for name, w, _ in model.card.numeric}
