@@ -5,7 +5,9 @@ meet each other.  The signature of each node is cut into several trees.
 A tree is a sorted order of the nodes, so the nodes that share the longest prefix stand next to each other.
 Each node is a candidate with its next neighbours in
 every order: with few where long prefixes agree, with more where prefixes are
-short.  The number of candidates thus grows with the documents, however large a group is.
+short.  The links found so far join nodes into groups.  A second walk along the same orders then looks much
+further, but only for neighbours of another group, since a dense region can hold many nodes between the two ends of a link.
+The number of candidates thus grows with the documents, however large a group is.
 """
 
 from __future__ import annotations
@@ -25,6 +27,8 @@ from farebox.session import cut_lineage
 TREES, DEPTH, VALUES = 12, 8, 128
 LEAST_PREFIX = 3
 NEIGHBOURS, CLOSE_NEIGHBOURS = 8, 2
+#: Neighbours looked at in the second walk, which passes over those of the node's own group.
+FAR_NEIGHBOURS = 128
 #: Signature bits of 128 that may differ. Texts of similarity 0.75 differ in 16 on average, with a deviation of 3.7.
 MOST_DIFFERENT_BITS = 34
 
@@ -70,50 +74,60 @@ def describe_texts(docs: DataFrame, doc_id: str, text: str, width: int) -> DataF
     return source.mapInArrow(_describe(width), f"id {kind}, content long, n_shingles long, node binary, sketch binary, trees binary")
 
 
-_ENTRY = ["tree", "prefix", "node", "sketch"]
-_FOUND = "a binary, b binary, bits int, tree int, prefix binary, node binary, sketch binary"
+_ENTRY = ["tree", "prefix", "node", "sketch", "group"]
+_TYPES = {"bits": pa.int32(), "tree": pa.int32(), "group": pa.int64()}
+_FOUND = "a binary, b binary, bits int, tree int, prefix binary, node binary, sketch binary, group long"
 
 
-def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _neighbours(reach: int, close_reach: int):
     """Task code over one sorted stretch: candidate pairs, and the entries at both ends of the stretch.
 
+    A node meets the next ``reach`` entries with its first ``LEAST_PREFIX`` values, or ``close_reach`` if the last of
+    these has its whole prefix, but none of its own group.
     The ends return as rows with a node, since their other neighbours are in another task.
     """
-    schema = pa.schema([(n, pa.int32() if n in ("bits", "tree") else pa.binary()) for n in ("a", "b", "bits", *_ENTRY)])
-    carried, started = None, False
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        if not started:
-            yield _ends(batch.slice(0, NEIGHBOURS), schema)
-            started = True
-        fresh = len(carried) if carried is not None else 0
-        table = pa.Table.from_batches([batch]) if carried is None else pa.concat_tables([carried, pa.Table.from_batches([batch])])
-        n = len(table)
-        tree = table["tree"].to_numpy()
-        prefix = np.frombuffer(b"".join(table["prefix"].to_pylist()), np.uint32).reshape(n, DEPTH)
-        sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint64).reshape(n, 2)
-        node = np.array(table["node"].to_pylist(), object)
-        close = np.zeros(n, bool)
-        for step in range(1, min(NEIGHBOURS, n - 1) + 1):
-            same = tree[step:] == tree[:-step]
-            same &= (prefix[step:, :LEAST_PREFIX] == prefix[:-step, :LEAST_PREFIX]).all(axis=1)
-            same &= ~close[:-step]
-            same[: max(0, fresh - step)] = False  # pairs that the last batch has given
-            bits = np.bitwise_count(sketch[step:] ^ sketch[:-step]).sum(axis=1)
-            at = np.flatnonzero(same & (bits <= MOST_DIFFERENT_BITS))
-            if step == CLOSE_NEIGHBOURS:
-                close[:-step] = (prefix[step:] == prefix[:-step]).all(axis=1) & (tree[step:] == tree[:-step])
-            if len(at):
-                one, other = node[at], node[at + step]
-                less = np.fromiter((x < y for x, y in zip(one, other, strict=True)), bool, len(at))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.where(less, one, other), pa.binary()), pa.array(np.where(less, other, one), pa.binary()),
-                     pa.array(bits[at], pa.int32()), *(pa.nulls(len(at), schema.field(n).type) for n in _ENTRY)], schema=schema)
-        carried = table.slice(max(0, n - NEIGHBOURS))
-    if carried is not None:
-        for batch in carried.combine_chunks().to_batches():
-            yield _ends(batch, schema)
+    schema = pa.schema([(n, _TYPES.get(n, pa.binary())) for n in ("a", "b", "bits", *_ENTRY)])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        carried = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            if carried is None:
+                yield _ends(batch.slice(0, reach), schema)
+            fresh = len(carried) if carried is not None else 0
+            table = pa.Table.from_batches([batch]) if carried is None else pa.concat_tables([carried, pa.Table.from_batches([batch])])
+            n = len(table)
+            tree, group = table["tree"].to_numpy(), table["group"].to_numpy()
+            prefix = np.frombuffer(b"".join(table["prefix"].to_pylist()), np.uint32).reshape(n, DEPTH)
+            sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint64).reshape(n, 2)
+            node = np.array(table["node"].to_pylist(), object)
+            differs = (prefix[1:] != prefix[:-1]) | (tree[1:] != tree[:-1])[:, None]
+            region, whole = (np.append(0, np.cumsum(differs[:, :depth].any(axis=1))) for depth in (LEAST_PREFIX, DEPTH))
+            close = np.zeros(n, bool)
+            for step in range(1, min(reach, n - 1) + 1):
+                same = region[step:] == region[:-step]
+                if not same.any():
+                    break
+                same &= ~close[:-step] & (group[step:] != group[:-step])
+                same[: max(0, fresh - step)] = False  # pairs that the last batch has given
+                if step == close_reach:
+                    close[:-step] = whole[step:] == whole[:-step]
+                at = np.flatnonzero(same)
+                bits = np.bitwise_count(sketch[at + step] ^ sketch[at]).sum(axis=1)
+                at, bits = at[bits <= MOST_DIFFERENT_BITS], bits[bits <= MOST_DIFFERENT_BITS]
+                if len(at):
+                    one, other = node[at], node[at + step]
+                    less = np.fromiter((x < y for x, y in zip(one, other, strict=True)), bool, len(at))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.where(less, one, other), pa.binary()), pa.array(np.where(less, other, one), pa.binary()),
+                         pa.array(bits, pa.int32()), *(pa.nulls(len(at), schema.field(n).type) for n in _ENTRY)], schema=schema)
+            carried = table.slice(max(0, n - reach))
+        if carried is not None:
+            for batch in carried.combine_chunks().to_batches():
+                yield _ends(batch, schema)
+
+    return run
 
 
 def _ends(batch: pa.RecordBatch, schema: pa.Schema) -> pa.RecordBatch:
@@ -121,16 +135,17 @@ def _ends(batch: pa.RecordBatch, schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(none + [batch.column(n) for n in _ENTRY], schema=schema)
 
 
-def candidate_pairs(nodes: DataFrame) -> DataFrame:
-    """Distinct pairs ``a`` < ``b`` of nodes that are neighbours in a tree, with the differing sketch ``bits``."""
-    entries = nodes.select("node", "sketch", "trees", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")).select(
-        "tree", F.substring("trees", F.col("tree") * DEPTH * 4 + 1, F.lit(DEPTH * 4)).alias("prefix"), "node", "sketch")
+def candidate_pairs(nodes: DataFrame, reach: int = NEIGHBOURS, close_reach: int = CLOSE_NEIGHBOURS) -> DataFrame:
+    """Distinct pairs ``a`` < ``b`` of nodes of different ``group`` that are neighbours in a tree, with the differing sketch ``bits``."""
+    entries = nodes.select("node", "sketch", "trees", "group", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")).select(
+        "tree", F.substring("trees", F.col("tree") * DEPTH * 4 + 1, F.lit(DEPTH * 4)).alias("prefix"), "node", "sketch", "group")
     parts = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order = ["tree", "prefix", "node"]
-    found = cut_lineage(entries.repartitionByRange(parts, *order).sortWithinPartitions(*order).mapInArrow(_neighbours, _FOUND))
+    walk = _neighbours(reach, close_reach)
+    found = cut_lineage(entries.repartitionByRange(parts, *order).sortWithinPartitions(*order).mapInArrow(walk, _FOUND))
     # The ends of the stretches are a few rows for each task; one more sort brings those of adjacent tasks together.
     ends = found.filter("node IS NOT NULL").select(*_ENTRY).distinct()
-    across = ends.repartition("tree").sortWithinPartitions(*order).mapInArrow(_neighbours, _FOUND)
+    across = ends.repartition("tree").sortWithinPartitions(*order).mapInArrow(walk, _FOUND)
     return found.unionByName(across).filter("a IS NOT NULL").groupBy("a", "b").agg(F.min("bits").alias("bits"))
 
 
@@ -171,29 +186,30 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 75,
     takes the component's smallest id, or null if no linked row has one; it is kept only in the latter case.
 
     Only links that can join two groups are confirmed: first a few for each
-    text, then those candidates whose ends the first links have left apart.
+    text, then all candidates between the groups that the first links have made.
     """
     described = cut_lineage(describe_texts(docs, doc_id, text, width))
     worded = described.filter("node IS NOT NULL")
     nodes = cut_lineage(worded.groupBy("node").agg(
         F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "content")).alias("first"), F.first("sketch").alias("sketch"), F.first("trees").alias("trees")))
-    pairs = cut_lineage(candidate_pairs(nodes))
-
-    wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct().join(nodes.select("node", "first"), "node")
     source = docs.select(F.struct(F.col(doc_id).isNull().alias("unnamed"), F.col(doc_id).alias("id"), F.xxhash64(text).alias("content")).alias("first"), F.col(text).alias("text"))
-    texts = cut_lineage(source.join(wanted, source["first"].eqNullSafe(wanted["first"])).groupBy("node").agg(F.first("text").alias("text")))
 
-    ends = pairs.select(F.col("a").alias("end"), "*").union(pairs.select(F.col("b").alias("end"), "*"))
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct().join(nodes.select("node", "first"), "node")
+        texts = source.join(wanted, source["first"].eqNullSafe(wanted["first"])).groupBy("node").agg(F.first("text").alias("text"))
+        return cut_lineage(confirm_pairs(pairs, cut_lineage(texts), width, percent))
+
+    pairs = candidate_pairs(nodes.withColumn("group", F.xxhash64("node")))
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("end"), "*")
     orders = [F.col("bits").cast("long"), F.xxhash64("a", "b"), F.xxhash64("b", "a")]
     chosen = ends.groupBy("end").agg(F.array(*[F.min(F.struct(o.alias("order"), "a", "b")) for o in orders]).alias("best"))
     first = cut_lineage(chosen.select(F.explode("best").alias("pair")).select("pair.a", "pair.b").distinct())
-    links = cut_lineage(confirm_pairs(first, texts, width, percent))
+    links = confirmed(first)
     groups = connected_components(links)
 
-    side = lambda end: groups.select(F.col("node").alias(end), F.col("component").alias(f"group_{end}"))
-    apart = pairs.join(first, ["a", "b"], "left_anti").join(side("a"), "a", "left").join(side("b"), "b", "left")
-    apart = apart.filter(~F.coalesce("group_a", "a").eqNullSafe(F.coalesce("group_b", "b")))
-    more = cut_lineage(confirm_pairs(apart, texts, width, percent))
+    grouped = nodes.join(groups, "node", "left").withColumn("group", F.xxhash64(F.coalesce("component", "node")))
+    apart = candidate_pairs(grouped, FAR_NEIGHBOURS, FAR_NEIGHBOURS)
+    more = confirmed(cut_lineage(apart.join(first, ["a", "b"], "left_anti")))
     if not more.isEmpty():
         groups = connected_components(links.union(more))
 

@@ -38,6 +38,19 @@ def made_up_documents(seed: int = 3) -> list[tuple]:
     return rows
 
 
+def crowded_documents(seed: int = 5) -> list[tuple]:
+    """Many variants of one text, each similar to some of the others and just not to the rest."""
+    rng = random.Random(seed)
+    base = [f"w{rng.randrange(10_000)}" for _ in range(150)]
+    texts = []
+    for i in range(120):
+        near = list(base)
+        for at in rng.sample(range(150), rng.randint(2, 5)):
+            near[at] = f"v{i}"
+        texts.append(" ".join(near))
+    return [(i, t, "s1", "r", 5) for i, t in enumerate(texts)]
+
+
 @pytest.fixture(scope="module")
 def docs(spark):
     return spark.createDataFrame(made_up_documents(), SCHEMA)
@@ -48,7 +61,9 @@ def shingles(text):
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-def test_near_duplicate_groups_equal_all_pairs(docs):
+@pytest.mark.parametrize("made_up", [made_up_documents, crowded_documents])
+def test_near_duplicate_groups_equal_all_pairs(spark, made_up):
+    docs = spark.createDataFrame(made_up(), SCHEMA)
     rows = docs.select("doc_id", "text").collect()
     sets = [shingles(r.text) for r in rows]
     parent = list(range(len(rows)))
