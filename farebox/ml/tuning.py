@@ -9,21 +9,19 @@ over the training rows, each encoded column standardised by its training
 population deviation and the intercept unpenalised (the elastic net of
 Zou and Hastie, 2005; random search after Bergstra and Bengio, 2012).
 
-MLlib's ``LinearRegression`` minimises the mean loss on a label scaled by
-its standard deviation, standardises features by their sample deviation,
-and penalises ``regParam * (a |w|_1 + (1 - a)/2 |w|^2)``.  With n training
-rows, label deviation s_y and c = sqrt(n / (n - 1)) the two objectives have
-the same minimiser when
+MLlib's normal-equation solver minimises the mean loss on a label scaled by
+its population deviation, standardises features likewise, and penalises
+``regParam * (a |w|_1 + (1 - a)/2 |w|^2)``.  With n training rows and label
+deviation s_y the two objectives have the same minimiser when
 
-    regParam = (l1 / c + l2 * s_y / c^2) / n
-    elasticNetParam = (l1 / c) / (l1 / c + l2 * s_y / c^2)
+    regParam = (l1 + l2 * s_y) / n
+    elasticNetParam = l1 / (l1 + l2 * s_y)
 
 which :func:`mllib_penalty` computes.
 """
 
 from __future__ import annotations
 
-import math
 import random
 from concurrent.futures import ThreadPoolExecutor
 
@@ -50,26 +48,25 @@ def draw_trials(num_trials: int = 5, l1_range=L1_RANGE, l2_choices=L2_CHOICES, s
 
 def mllib_penalty(l1: float, l2: float, n: int, label_std: float) -> tuple[float, float]:
     """``(regParam, elasticNetParam)`` equivalent to the summed-loss penalties ``l1`` and ``l2``."""
-    c = math.sqrt(n / (n - 1)) if n > 1 else 1.0
-    a = l1 / c
-    b = l2 * label_std / (c * c)
-    if a + b == 0:
+    scaled = l2 * label_std
+    if l1 + scaled == 0:
         return 0.0, 0.0
-    return (a + b) / n, a / (a + b)
+    return (l1 + scaled) / n, l1 / (l1 + scaled)
 
 
 def tune_linear(train: DataFrame, held: DataFrame, num_trials: int = 5, parallel: int = 2,
-                l1_range=L1_RANGE, l2_choices=L2_CHOICES, seed: int = SEED, max_iter: int = 200):
+                l1_range=L1_RANGE, l2_choices=L2_CHOICES, seed: int = SEED, max_iter: int = 20_000):
     """Fit every trial, score each on held-out rows with a tip, and return the best model and the trials.
 
     The encoding is fit once on the training rows and the encoded rows are
-    checkpointed, so each trial's iterations read prepared vectors instead of
-    recomputing them, and a lost executor does not restart the encoding.
+    checkpointed, so a lost executor does not restart the encoding.  Each trial
+    reads them once to sum its normal equations; the iterations that L1
+    penalties need run on this small matrix alone, until they converge.
     At most ``parallel`` trials run at once, as concurrent Spark jobs.
     """
     encoding = Pipeline(stages=encoding_stages(drop_last=False)).fit(train)
     encoded = cut_lineage(encoding.transform(train).select("features", LABEL))
-    stats = train.agg(F.count(F.lit(1)).alias("n"), F.stddev_samp(LABEL).alias("s")).first()
+    stats = train.agg(F.count(F.lit(1)).alias("n"), F.stddev_pop(LABEL).alias("s")).first()
     n, label_std = int(stats["n"]), float(stats["s"] or 0.0)
     shares = level_shares(train)
     imputer, indexer = encoding.stages[1], encoding.stages[2]
@@ -77,9 +74,11 @@ def tune_linear(train: DataFrame, held: DataFrame, num_trials: int = 5, parallel
     def run(trial):
         trial_id, l1, l2 = trial
         reg, alpha = mllib_penalty(l1, l2, n, label_std)
-        regression = LinearRegression(featuresCol="features", labelCol=LABEL, predictionCol="_fitted", solver="l-bfgs",
+        regression = LinearRegression(featuresCol="features", labelCol=LABEL, predictionCol="_fitted", solver="normal",
                                       regParam=reg, elasticNetParam=alpha, standardization=True, fitIntercept=True,
-                                      maxIter=max_iter, tol=1e-9).fit(encoded)
+                                      maxIter=max_iter, tol=1e-12).fit(encoded)
+        if regression.summary.totalIterations >= max_iter:
+            raise RuntimeError(f"trial {trial_id} has not converged after {max_iter} iterations")
         card = card_from_stages(imputer, indexer, regression, shares, drop_last=False)
         model = TipModel(PipelineModel(stages=[*encoding.stages, regression]), card)
         mse = regression_metrics(model.predict(held)).first()["mse"]
@@ -90,6 +89,3 @@ def tune_linear(train: DataFrame, held: DataFrame, num_trials: int = 5, parallel
     best = min(results, key=lambda r: (r[3], r[0]))
     trials = [(t, l1, l2, mse, t == best[0]) for t, l1, l2, mse, _ in results]
     return best[4], trials
-
-
-

@@ -104,13 +104,13 @@ def test_penalty_mapping_matches_ridge_closed_form(spark):
     df = VectorAssembler(inputCols=["z"], outputCol="features").transform(
         spark.createDataFrame([(float(a), float(b)) for a, b in zip(z, y)], "z double, tip_amount double"))
     for l1, l2 in ((0.0, 10.0), (30.0, 0.0)):
-        reg, alpha = mllib_penalty(l1, l2, n, float(np.std(y, ddof=1)))
+        reg, alpha = mllib_penalty(l1, l2, n, float(np.std(y)))
         fit = LinearRegression(labelCol="tip_amount", regParam=reg, elasticNetParam=alpha, standardization=True,
                                tol=1e-12, maxIter=500).fit(df)
         zc = (z - z.mean()) / z.std()
         yc = y - y.mean()
         expected = np.sign(zc @ yc) * max(abs(zc @ yc) - l1, 0) / (n + l2)
-        assert abs(fit.coefficients[0] * z.std() - expected) < 1e-4 * max(1, abs(expected))
+        assert abs(fit.coefficients[0] * z.std() - expected) < 1e-8 * max(1, abs(expected))
 
 
 def test_trials_are_seeded(spark):
@@ -120,7 +120,7 @@ def test_trials_are_seeded(spark):
 
 def test_tuning_marks_one_best(spark, small):
     train, held = split_rows(yellow_features(spark, small))
-    _, trials = tune_linear(train, held, num_trials=3, max_iter=50)
+    _, trials = tune_linear(train, held, num_trials=3)
     assert sum(t[4] for t in trials) == 1
     best = min(trials, key=lambda t: (t[3], t[0]))
     assert best[4]
