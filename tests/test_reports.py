@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from farebox.plans import lake, reports, tip_model, warehouse
+from farebox.plans import lake, refinement, reports, tip_model, warehouse
 from tests.conftest import duck, normalise
 
 CASES = [
@@ -31,6 +31,9 @@ CASES = [
     (lake.expand_backfill_requests, lake.EXPAND_BACKFILL_REQUESTS_SQL),
     (lake.find_stale_sources, lake.FIND_STALE_SOURCES_SQL),
     (lake.latest_fetch_status, lake.LATEST_FETCH_STATUS_SQL),
+    (refinement.refine_trips_bronze_to_gold, refinement.REFINE_TRIPS_BRONZE_TO_GOLD_SQL),
+    (refinement.apply_month_to_day_table, refinement.APPLY_MONTH_TO_DAY_TABLE_SQL),
+    (refinement.route_travel_times, refinement.ROUTE_TRAVEL_TIMES_SQL),
     (tip_model.split_training_rows, tip_model.SPLIT_TRAINING_ROWS_SQL),
     (tip_model.build_tip_feature_table, tip_model.BUILD_TIP_FEATURE_TABLE_SQL),
     (tip_model.describe_model_features, tip_model.DESCRIBE_MODEL_FEATURES_SQL),
