@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.functions.columns import concat_label
-from farebox.operators.layout import parquet_sink, replace_partitions, with_partition_column
+from farebox.operators.layout import empty_partition, parquet_sink, replace_partitions, with_partition_column
 from farebox.operators.relational import drop_columns
 from farebox.plans.raw_files import colour_lines
 from farebox.schemas import TRIP_KEY
@@ -118,7 +118,12 @@ def apply_file_to_days(table_path: str, delivered: DataFrame, source_file: str)
     from_file = F.col("source_file").eqNullSafe(source_file)
     touched = delivered.select("pickup_date").union(table.where(from_file).select("pickup_date")).distinct().withColumnRenamed("pickup_date", "_day")
     others = table.where(~from_file).join(touched, table["pickup_date"].eqNullSafe(touched["_day"]), "left_semi")
-    replace_partitions(cut_lineage(others.unionByName(delivered)), table_path, ("pickup_date",))
+    contents = cut_lineage(others.unionByName(delivered))
+    filled = contents.select("pickup_date").distinct()
+    emptied = touched.join(filled, F.col("_day").eqNullSafe(F.col("pickup_date")), "left_anti").collect()  # some days of one file
+    replace_partitions(contents, table_path, ("pickup_date",))
+    for row in emptied:
+        empty_partition(contents, table_path, {"pickup_date": row["_day"] or "__HIVE_DEFAULT_PARTITION__"})
 
 
 def apply_month_to_day_table(spark: SparkSession, tables_dir: str, source_file: str = "yellow_tripdata_2024-03.csv.gz") -> DataFrame:
