@@ -97,11 +97,10 @@ def join_zones(trips: DataFrame, zones: DataFrame, pickup_key: str = "PULocation
     """Inner join of trips to the zone lookup in its pickup and drop-off roles.
 
     Adds ``pickup_location`` and ``dropoff_location`` labels.  A trip whose key
-    is null or unknown drops out.  The lookup is broadcast after a size check,
-    so the large trip side is never shuffled for the join.
+    is null or unknown drops out.  The planner broadcasts the lookup while its
+    bytes are below the session's limit, so the trips are not shuffled for the join.
     """
     labels = zones.select(F.col(zone_key).alias("_zone_key"), concat_label(borough, zone).alias("_label"))
-    labels = broadcast_if_small(labels)
     pu = labels.select(F.col("_zone_key").alias("_pu_key"), F.col("_label").alias("pickup_location"))
     do = labels.select(F.col("_zone_key").alias("_do_key"), F.col("_label").alias("dropoff_location"))
     return (
@@ -147,7 +146,6 @@ def orphan_keys(fact: DataFrame, key: str, dim: DataFrame, dim_key: str) -> Data
     if stats["n"] == 0:
         return fact
     keys = dim.select(F.col(dim_key).alias("_dim_key")).where(F.col("_dim_key").isNotNull()).distinct()
-    keys = broadcast_if_small(keys)
     return fact.where(F.col(key).isNotNull()).join(keys, F.col(key) == F.col("_dim_key"), "left_anti")
 
 

@@ -17,7 +17,6 @@ from pyspark.sql import types as T
 
 from farebox.functions.columns import dataset_name
 from farebox.operators.layout import empty_partition, publish_month, replace_partitions, write_lake_months
-from farebox.operators.relational import broadcast_if_small
 from farebox.plans.raw_files import raw_lines
 from farebox.schemas import YELLOW_CSV_SCHEMA, csv_schema
 from farebox.session import new_run_dir, read_table
@@ -135,7 +134,7 @@ def expand_requests(requests: DataFrame, manifest: DataFrame) -> DataFrame:
     valid = F.array_distinct(F.filter(months, lambda m: m.between(1, 12)))
     expanded = requests.select("run_id", colour.alias("colour"), year.alias("year"), F.explode(valid).alias("month"))
     named = expanded.withColumn("file_name", dataset_name("colour", "year", "month"))
-    urls = broadcast_if_small(manifest.groupBy("file_name").agg(F.min("url").alias("url")))
+    urls = manifest.groupBy("file_name").agg(F.min("url").alias("url"))
     return named.join(urls, "file_name", "left").select("run_id", "month", "colour", "year", "file_name", "url")
 
 

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from farebox.functions.columns import concat_label, to_day, to_month, truncate_to_day
 from farebox.operators.relational import (
-    broadcast_if_small,
     drop_zero_keep_null,
     join_zones,
     join_zones_implicit,
@@ -45,7 +44,7 @@ def dropoff_zone_report(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """
     valid = drop_zero_keep_null(trips, "passenger_count")
     summary = daily_zone_summary(valid, count_name="trips")
-    labels = broadcast_if_small(zones.select(F.col("location_id"), concat_label("borough", "zone").alias("dropoff_zone")))
+    labels = zones.select(F.col("location_id"), concat_label("borough", "zone").alias("dropoff_zone"))
     return (
         summary.join(labels, summary["DOLocationID"] == labels["location_id"], "inner")
         .select("day", "DOLocationID", "dropoff_zone", "trips", "max_total_amount", "max_passenger_count")
@@ -247,8 +246,8 @@ def pickup_zone_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
     trips = trips_table(spark, tables_dir)
     per_zone = trips.groupBy("PULocationID").agg(F.count(F.lit(1)).alias("trips"))
     everything = Window.partitionBy(F.lit(0))
-    labels = broadcast_if_small(zones_table(spark, tables_dir).select(
-        F.col("location_id").alias("PULocationID"), concat_label("borough", "zone").alias("pickup_zone")))
+    labels = zones_table(spark, tables_dir).select(
+        F.col("location_id").alias("PULocationID"), concat_label("borough", "zone").alias("pickup_zone"))
     return (per_zone.join(labels, "PULocationID", "left")
             .select("PULocationID", "pickup_zone", "trips",
                     (F.col("trips") / F.sum("trips").over(everything)).alias("share"))
