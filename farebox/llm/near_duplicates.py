@@ -5,9 +5,11 @@ meet each other.  The signature of each node is cut into several trees.
 A tree is a sorted order of the nodes, so the nodes that share the longest prefix stand next to each other.
 Each node is a candidate with its next neighbours in
 every order: with few where long prefixes agree, with more where prefixes are
-short.  The links found so far join nodes into groups.  A second walk along the same orders then looks much
-further, but only for neighbours of another group, since a dense region can hold many nodes between the two ends of a link.
-The number of candidates thus grows with the documents, however large a group is.
+short.  The links found so far join nodes into groups.
+
+A dense region can hold many nodes between the two ends of a link.  Every node with more of the same prefix than it has
+met is therefore crowded, and the crowded nodes are joined by their rare shingles.  Two similar texts cannot differ in all of these, so the join
+needs no reach.  It passes over pairs within a group, so a large group does not meet itself again.
 """
 
 from __future__ import annotations
@@ -27,8 +29,8 @@ from farebox.session import cut_lineage
 TREES, DEPTH, VALUES = 12, 8, 128
 LEAST_PREFIX = 3
 NEIGHBOURS, CLOSE_NEIGHBOURS = 8, 2
-#: Neighbours looked at in the second walk, which passes over those of the node's own group.
-FAR_NEIGHBOURS = 128
+#: Bits of a shingle's hash that number its slot in the table of frequencies. Shingles that share a slot count as less rare, which costs time only.
+SLOT_BITS = 20
 #: Signature bits of 128 that may differ. Texts of similarity 0.75 differ in 16 on average, with a deviation of 3.7.
 MOST_DIFFERENT_BITS = 34
 
@@ -74,60 +76,72 @@ def describe_texts(docs: DataFrame, doc_id: str, text: str, width: int) -> DataF
     return source.mapInArrow(_describe(width), f"id {kind}, content long, n_shingles long, node binary, sketch binary, trees binary")
 
 
-_ENTRY = ["tree", "prefix", "node", "sketch", "group"]
-_TYPES = {"bits": pa.int32(), "tree": pa.int32(), "group": pa.int64()}
-_FOUND = "a binary, b binary, bits int, tree int, prefix binary, node binary, sketch binary, group long"
+_ENTRY = ["tree", "prefix", "node", "sketch"]
+_TYPES = {"bits": pa.int32(), "tree": pa.int32()}
+_FOUND = "a binary, b binary, bits int, tree int, prefix binary, node binary, sketch binary"
+
+
+def _different_bits(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    return np.bitwise_count(one ^ other).sum(axis=-1)
+
 
+def _ordered(one: np.ndarray, other: np.ndarray) -> list[pa.Array]:
+    """The smaller and the larger node of each pair."""
+    less = np.fromiter((x < y for x, y in zip(one, other, strict=True)), bool, len(one))
+    return [pa.array(np.where(less, one, other), pa.binary()), pa.array(np.where(less, other, one), pa.binary())]
 
-def _neighbours(reach: int, close_reach: int):
-    """Task code over one sorted stretch: candidate pairs, and the entries at both ends of the stretch.
 
-    A node meets the next ``reach`` entries with its first ``LEAST_PREFIX`` values, or ``close_reach`` if the last of
-    these has its whole prefix, but none of its own group.
+def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Task code over one sorted stretch: candidate pairs, crowded nodes, and the entries at both ends of the stretch.
+
+    A node meets the next ``NEIGHBOURS`` entries with its first ``LEAST_PREFIX`` values, but only ``CLOSE_NEIGHBOURS``
+    with its whole prefix.  Both ends of a pair that is passed over by these limits are crowded; they return as ``a`` without ``b``.
     The ends return as rows with a node, since their other neighbours are in another task.
     """
     schema = pa.schema([(n, _TYPES.get(n, pa.binary())) for n in ("a", "b", "bits", *_ENTRY)])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        carried = None
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            if carried is None:
-                yield _ends(batch.slice(0, reach), schema)
-            fresh = len(carried) if carried is not None else 0
-            table = pa.Table.from_batches([batch]) if carried is None else pa.concat_tables([carried, pa.Table.from_batches([batch])])
-            n = len(table)
-            tree, group = table["tree"].to_numpy(), table["group"].to_numpy()
-            prefix = np.frombuffer(b"".join(table["prefix"].to_pylist()), np.uint32).reshape(n, DEPTH)
-            sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint64).reshape(n, 2)
-            node = np.array(table["node"].to_pylist(), object)
-            differs = (prefix[1:] != prefix[:-1]) | (tree[1:] != tree[:-1])[:, None]
-            region, whole = (np.append(0, np.cumsum(differs[:, :depth].any(axis=1))) for depth in (LEAST_PREFIX, DEPTH))
-            close = np.zeros(n, bool)
-            for step in range(1, min(reach, n - 1) + 1):
-                same = region[step:] == region[:-step]
-                if not same.any():
-                    break
-                same &= ~close[:-step] & (group[step:] != group[:-step])
-                same[: max(0, fresh - step)] = False  # pairs that the last batch has given
-                if step == close_reach:
-                    close[:-step] = whole[step:] == whole[:-step]
-                at = np.flatnonzero(same)
-                bits = np.bitwise_count(sketch[at + step] ^ sketch[at]).sum(axis=1)
-                at, bits = at[bits <= MOST_DIFFERENT_BITS], bits[bits <= MOST_DIFFERENT_BITS]
-                if len(at):
-                    one, other = node[at], node[at + step]
-                    less = np.fromiter((x < y for x, y in zip(one, other, strict=True)), bool, len(at))
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.where(less, one, other), pa.binary()), pa.array(np.where(less, other, one), pa.binary()),
-                         pa.array(bits, pa.int32()), *(pa.nulls(len(at), schema.field(n).type) for n in _ENTRY)], schema=schema)
-            carried = table.slice(max(0, n - reach))
-        if carried is not None:
-            for batch in carried.combine_chunks().to_batches():
-                yield _ends(batch, schema)
-
-    return run
+    reach = NEIGHBOURS + 1  # one more, to see whether the region goes on
+    carried = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        if carried is None:
+            yield _ends(batch.slice(0, reach), schema)
+        fresh = len(carried) if carried is not None else 0
+        table = pa.Table.from_batches([batch]) if carried is None else pa.concat_tables([carried, pa.Table.from_batches([batch])])
+        n = len(table)
+        tree = table["tree"].to_numpy()
+        prefix = np.frombuffer(b"".join(table["prefix"].to_pylist()), np.uint32).reshape(n, DEPTH)
+        sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint64).reshape(n, 2)
+        node = np.array(table["node"].to_pylist(), object)
+        differs = (prefix[1:] != prefix[:-1]) | (tree[1:] != tree[:-1])[:, None]
+        region, whole = (np.append(0, np.cumsum(differs[:, :depth].any(axis=1))) for depth in (LEAST_PREFIX, DEPTH))
+        crowded = np.zeros(n, bool)
+        for step in range(1, min(reach, n - 1) + 1):
+            same = region[step:] == region[:-step]
+            if not same.any():
+                break
+            same[: max(0, fresh - step)] = False  # pairs that the last batch has given
+            if step > CLOSE_NEIGHBOURS:
+                passed = same if step > NEIGHBOURS else same & (whole[step:] == whole[:-step])
+                crowded[:-step] |= passed
+                crowded[step:] |= passed
+                same = same & ~passed
+            at = np.flatnonzero(same)
+            bits = _different_bits(sketch[at + step], sketch[at])
+            at, bits = at[bits <= MOST_DIFFERENT_BITS], bits[bits <= MOST_DIFFERENT_BITS]
+            if len(at):
+                yield _padded([*_ordered(node[at], node[at + step]), pa.array(bits, pa.int32())], schema)
+        if crowded.any():
+            yield _padded([pa.array(list(set(node[crowded])), pa.binary())], schema)
+        carried = table.slice(max(0, n - reach))
+    if carried is not None:
+        for batch in carried.combine_chunks().to_batches():
+            yield _ends(batch, schema)
+
+
+def _padded(columns: list[pa.Array], schema: pa.Schema) -> pa.RecordBatch:
+    """A batch with the first columns given and nulls in the others."""
+    return pa.RecordBatch.from_arrays(columns + [pa.nulls(len(columns[0]), t) for t in schema.types[len(columns):]], schema=schema)
 
 
 def _ends(batch: pa.RecordBatch, schema: pa.Schema) -> pa.RecordBatch:
@@ -135,18 +149,129 @@ def _ends(batch: pa.RecordBatch, schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(none + [batch.column(n) for n in _ENTRY], schema=schema)
 
 
-def candidate_pairs(nodes: DataFrame, reach: int = NEIGHBOURS, close_reach: int = CLOSE_NEIGHBOURS) -> DataFrame:
-    """Distinct pairs ``a`` < ``b`` of nodes of different ``group`` that are neighbours in a tree, with the differing sketch ``bits``."""
-    entries = nodes.select("node", "sketch", "trees", "group", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")).select(
-        "tree", F.substring("trees", F.col("tree") * DEPTH * 4 + 1, F.lit(DEPTH * 4)).alias("prefix"), "node", "sketch", "group")
+def candidate_pairs(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Distinct pairs ``a`` < ``b`` of nodes that are neighbours in a tree, with the differing sketch ``bits``; and the crowded nodes."""
+    entries = nodes.select("node", "sketch", "trees", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")).select(
+        "tree", F.substring("trees", F.col("tree") * DEPTH * 4 + 1, F.lit(DEPTH * 4)).alias("prefix"), "node", "sketch")
     parts = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order = ["tree", "prefix", "node"]
-    walk = _neighbours(reach, close_reach)
-    found = cut_lineage(entries.repartitionByRange(parts, *order).sortWithinPartitions(*order).mapInArrow(walk, _FOUND))
+    found = cut_lineage(entries.repartitionByRange(parts, *order).sortWithinPartitions(*order).mapInArrow(_neighbours, _FOUND))
     # The ends of the stretches are a few rows for each task; one more sort brings those of adjacent tasks together.
     ends = found.filter("node IS NOT NULL").select(*_ENTRY).distinct()
-    across = ends.repartition("tree").sortWithinPartitions(*order).mapInArrow(walk, _FOUND)
-    return found.unionByName(across).filter("a IS NOT NULL").groupBy("a", "b").agg(F.min("bits").alias("bits"))
+    across = cut_lineage(ends.repartition("tree").sortWithinPartitions(*order).mapInArrow(_neighbours, _FOUND))
+    found = found.unionByName(across).filter("a IS NOT NULL")
+    pairs = found.filter("b IS NOT NULL").groupBy("a", "b").agg(F.min("bits").alias("bits"))
+    return pairs, found.filter("b IS NULL").select(F.col("a").alias("node")).distinct()
+
+
+def _slots(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+
+
+def _count_slots(width: int):
+    """Task code: in how many texts the shingles of each slot occur."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        times = np.zeros(1 << SLOT_BITS, np.int64)
+        for batch in batches:
+            for text in utf8_texts(batch.column("text")):
+                np.add.at(times, _slots(np.unique(shingle_hashes(word_hashes(split_words(text)), width))), 1)
+        used = np.flatnonzero(times)
+        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(times[used], pa.int64())], ["slot", "times"])
+
+    return run
+
+
+_RARE = "shingle long, size int, most int, group long, node binary, sketch binary"
+
+
+def _rare_shingles(width: int, percent: int, times: np.ndarray):
+    """Task code: the rarest shingles of each text, as many as a similar text can lack and one more.
+
+    All texts order their shingles alike, so the first one that two texts share has nothing shared before it.
+    It thus bounds what they share, and with it the ``most`` shingles that a similar text can have.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shingles, sizes, most, rows = [], [], [], []
+            for row, text in enumerate(utf8_texts(batch.column("text"))):
+                found = np.unique(shingle_hashes(word_hashes(split_words(text)), width))
+                found = found[np.argsort(times[_slots(found)], kind="stable")]
+                n = len(found)
+                largest = np.arange(n, 0, -1) * (100 + percent) // percent - n
+                # A shingle that is alone in its slot is in no other text.
+                wanted = (100 * largest >= percent * n) & (times[_slots(found)] > 1)
+                shingles.append(found[wanted].view(np.int64)), most.append(largest[wanted])
+                sizes.append(np.full(wanted.sum(), n)), rows.append(np.full(wanted.sum(), row))
+            if rows:
+                of = pa.array(np.concatenate(rows))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate(shingles)), *(pa.array(np.concatenate(x), pa.int32()) for x in (sizes, most)), *(batch.column(c).take(of) for c in ("group", "node", "sketch"))],
+                    ["shingle", "size", "most", "group", "node", "sketch"])
+
+    return run
+
+
+def _sharing(percent: int):
+    """Task code over texts sorted by shingle and size: pairs that share one, are of different groups and may be similar."""
+
+    def pairs(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        shingle, size, most, group = (table[c].to_numpy() for c in ("shingle", "size", "most", "group"))
+        starts = np.flatnonzero(np.append(True, shingle[1:] != shingle[:-1]))
+        stops = np.append(starts[1:], len(shingle))
+        mixed = np.flatnonzero(np.minimum.reduceat(group, starts) != np.maximum.reduceat(group, starts))
+        if not len(mixed):
+            return
+        sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint64).reshape(-1, 2)
+        node = np.array(table["node"].to_pylist(), object)
+        one, other, held = [], [], 0
+        for start, stop in zip(starts[mixed], stops[mixed], strict=True):
+            sizes, limits, groups = size[start:stop], most[start:stop], group[start:stop]
+            values, times = np.unique(groups, return_counts=True)
+            largest = groups == values[times.argmax()]  # its members are met by the others only
+            least, end = np.searchsorted(sizes, -(-percent * sizes // 100)), np.searchsorted(sizes, limits, "right")
+            for i in np.flatnonzero(~largest & (end > least)):
+                near = np.arange(least[i], end[i])
+                near = near[(limits[near] >= sizes[i]) & (groups[near] != groups[i]) & (largest[near] | (near > i))] + start
+                near = near[_different_bits(sketch[near], sketch[start + i]) <= MOST_DIFFERENT_BITS]
+                if len(near):
+                    one.append(np.full(len(near), start + i)), other.append(near)
+                    held += len(near)
+                if held > 50_000:
+                    yield batch_of(node, one, other)
+                    one, other, held = [], [], 0
+        if held:
+            yield batch_of(node, one, other)
+
+    def batch_of(node: np.ndarray, one: list[np.ndarray], other: list[np.ndarray]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(_ordered(node[np.concatenate(one)], node[np.concatenate(other)]), ["a", "b"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        carried = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            table = pa.Table.from_batches([batch])
+            table = table if carried is None else pa.concat_tables([carried, table])
+            shingle = table["shingle"].to_numpy()
+            whole = int(np.searchsorted(shingle, shingle[-1]))  # the last shingle may go on in the next batch
+            if whole:
+                yield from pairs(table.slice(0, whole))
+            carried = table.slice(whole)
+        if carried is not None:
+            yield from pairs(carried)
+
+    return run
+
+
+def pairs_by_rare_shingles(texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Distinct pairs ``a`` < ``b`` of different ``group`` that include all similar ones, for ``node``, ``text``, ``sketch`` and ``group``."""
+    counted = texts.select("text").mapInArrow(_count_slots(width), "slot long, times long").groupBy("slot").agg(F.sum("times").alias("times")).toArrow()
+    times = np.zeros(1 << SLOT_BITS, np.int64)
+    times[counted["slot"].to_numpy()] = counted["times"].to_numpy()
+    rare = texts.mapInArrow(_rare_shingles(width, percent, times), _RARE)
+    return rare.repartition("shingle").sortWithinPartitions("shingle", "size").mapInArrow(_sharing(percent), "a binary, b binary").distinct()
 
 
 def _confirm(width: int, percent: int):
@@ -186,7 +311,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 75,
     takes the component's smallest id, or null if no linked row has one; it is kept only in the latter case.
 
     Only links that can join two groups are confirmed: first a few for each
-    text, then all candidates between the groups that the first links have made.
+    text, then all candidates between the groups that the first links have made, those of crowded regions included.
     """
     described = cut_lineage(describe_texts(docs, doc_id, text, width))
     worded = described.filter("node IS NOT NULL")
@@ -194,12 +319,14 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 75,
         F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "content")).alias("first"), F.first("sketch").alias("sketch"), F.first("trees").alias("trees")))
     source = docs.select(F.struct(F.col(doc_id).isNull().alias("unnamed"), F.col(doc_id).alias("id"), F.xxhash64(text).alias("content")).alias("first"), F.col(text).alias("text"))
 
+    def texts_of(wanted: DataFrame) -> DataFrame:
+        wanted = wanted.join(nodes.select("node", "first"), "node")
+        return cut_lineage(source.join(wanted, source["first"].eqNullSafe(wanted["first"])).groupBy("node").agg(F.first("text").alias("text")))
+
     def confirmed(pairs: DataFrame) -> DataFrame:
-        wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct().join(nodes.select("node", "first"), "node")
-        texts = source.join(wanted, source["first"].eqNullSafe(wanted["first"])).groupBy("node").agg(F.first("text").alias("text"))
-        return cut_lineage(confirm_pairs(pairs, cut_lineage(texts), width, percent))
+        return cut_lineage(confirm_pairs(pairs, texts_of(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()), width, percent))
 
-    pairs = candidate_pairs(nodes.withColumn("group", F.xxhash64("node")))
+    pairs, crowded = candidate_pairs(nodes)
     ends = pairs.select(F.explode(F.array("a", "b")).alias("end"), "*")
     orders = [F.col("bits").cast("long"), F.xxhash64("a", "b"), F.xxhash64("b", "a")]
     chosen = ends.groupBy("end").agg(F.array(*[F.min(F.struct(o.alias("order"), "a", "b")) for o in orders]).alias("best"))
@@ -207,8 +334,10 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 75,
     links = confirmed(first)
     groups = connected_components(links)
 
-    grouped = nodes.join(groups, "node", "left").withColumn("group", F.xxhash64(F.coalesce("component", "node")))
-    apart = candidate_pairs(grouped, FAR_NEIGHBOURS, FAR_NEIGHBOURS)
+    grouped = nodes.join(groups, "node", "left").select("node", "sketch", F.xxhash64(F.coalesce("component", "node")).alias("group"))
+    side = lambda end: grouped.select(F.col("node").alias(end), F.col("group").alias(f"group_{end}"))
+    apart = pairs.join(side("a"), "a").join(side("b"), "b").filter("group_a <> group_b").select("a", "b")
+    apart = apart.union(pairs_by_rare_shingles(texts_of(crowded).join(grouped, "node"), width, percent)).distinct()
     more = confirmed(cut_lineage(apart.join(first, ["a", "b"], "left_anti")))
     if not more.isEmpty():
         groups = connected_components(links.union(more))

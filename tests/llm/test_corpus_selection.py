@@ -43,7 +43,7 @@ def crowded_documents(seed: int = 5) -> list[tuple]:
     rng = random.Random(seed)
     base = [f"w{rng.randrange(10_000)}" for _ in range(150)]
     texts = []
-    for i in range(120):
+    for i in range(500):
         near = list(base)
         for at in rng.sample(range(150), rng.randint(2, 5)):
             near[at] = f"v{i}"
