@@ -2,8 +2,10 @@
 
 Two histograms describe a text: its kinds of characters and its common
 words.  The references are the same histograms summed over all texts of
-each language.  A text is compared with them by the Jensen-Shannon
-distance; the nearest language counts, so a wrong language label does no harm.
+each language: of characters for every language that the texts name, of words for those with a list of common words.
+A text is compared with them by the Jensen-Shannon
+distance; the nearest language counts, so a label of another language with references does no harm.
+A text whose own language has no reference is not judged by it.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from farebox.session import cut_lineage
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 8
 
-#: Common words of each language with a reference.
+#: Common words of each language with a reference for words.
 COMMON_WORDS = {
     "de": "als auf das dem den der des die ein eine für ich im in ist mit nicht sich sie und von werden zu".split(),
     "en": "a and are as at be by for from in is it not of on or that the this to was with".split(),
@@ -69,24 +71,24 @@ def _measure(texts: Iterator[bytes]) -> list[list]:
     return list(zip(*found, strict=True)) if found else [[]] * 7
 
 
-def _distances(counts: np.ndarray, references: np.ndarray) -> np.ndarray:
-    """Jensen-Shannon distance, 0 to 1, of each row of counts to each reference."""
-    p = (counts / np.maximum(1, counts.sum(axis=1, keepdims=True)))[:, None, :]
-    q = references[None, :, :]
+def _distances(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:
+    """Jensen-Shannon distance, 0 to 1, of each row of counts to the reference."""
+    p, q = counts / np.maximum(1, counts.sum(axis=1, keepdims=True)), reference[None, :]
     middle = (p + q) / 2
     with np.errstate(divide="ignore", invalid="ignore"):
-        part = lambda x: np.nansum(np.where(x > 0, x * np.log2(x / middle), 0.0), axis=2)
+        part = lambda x: np.nansum(np.where(x > 0, x * np.log2(x / middle), 0.0), axis=1)
         return np.sqrt(np.maximum(0.0, (part(p) + part(q)) / 2))
 
 
-def language_references(measured: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Both histograms as shares, one row for each language of ``COMMON_WORDS`` that the texts have."""
+def language_references(measured: DataFrame) -> tuple[dict[str, np.ndarray], dict[str, np.ndarray]]:
+    """Both histograms as shares by language: of characters for all that the texts have, of words for those in ``COMMON_WORDS``."""
     n_words = len(_WORD_BINS) + 1
     sums = [F.sum(F.col(c)[i]).alias(f"{c}_{i}") for c, n in (("kinds", N_KINDS), ("common", n_words)) for i in range(n)]
-    rows = measured.filter(F.col("lang").isin(*COMMON_WORDS)).groupBy("lang").agg(*sums).orderBy("lang").collect()
+    rows = measured.filter("lang IS NOT NULL").groupBy("lang").agg(*sums).orderBy("lang").collect()
     table = np.array([r[1:] for r in rows], float).reshape(len(rows), N_KINDS + n_words)
     share = lambda x: x / np.maximum(1, x.sum(axis=1, keepdims=True))
-    return share(table[:, :N_KINDS]), share(table[:, N_KINDS:])
+    kinds, common = (dict(zip((r["lang"] for r in rows), share(part), strict=True)) for part in (table[:, :N_KINDS], table[:, N_KINDS:]))
+    return kinds, {lang: x for lang, x in common.items() if lang in COMMON_WORDS}
 
 
 def apply_rules(docs: DataFrame, kinds_limit: float = 0.28, common_limit: float = 0.33, least_chars: int = 200, least_words: int = 100,
@@ -97,7 +99,7 @@ def apply_rules(docs: DataFrame, kinds_limit: float = 0.28, common_limit: float
     than 30 % of words in repeated windows.  A text is kept if it passes that and neither histogram
     is farther from every language than its limit.  Histograms of short texts say little:
     they are not judged below ``least_chars`` characters or ``least_words`` words.  Null texts have no words and fail.
-    If no text has a language with common words, nothing is judged by distance.
+    A distance is null, and not judged, where the text's language is null or has no reference for it.
     """
     columns = docs.columns if carry is None else carry
     keyed = docs.select(F.struct(*columns).alias("row"), F.col(lang).alias("lang"), F.col(text).alias("text"))
@@ -107,11 +109,14 @@ def apply_rules(docs: DataFrame, kinds_limit: float = 0.28, common_limit: float
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n = batch.num_rows
+            n, langs = batch.num_rows, batch.column("lang").to_pylist()
             nearest = []
             for column, references in (("kinds", kinds_of), ("common", common_of)):
-                counts = batch.column(column).flatten().to_numpy().reshape(n, -1) if n else np.zeros((0, references.shape[1]))
-                nearest.append(pa.array(_distances(counts, references).min(axis=1) if len(references) else np.zeros(n)))
+                least = np.ones(n)
+                counts = batch.column(column).flatten().to_numpy().reshape(n, -1) if n else None
+                for reference in references.values() if n else ():
+                    np.minimum(least, _distances(counts, reference), out=least)
+                nearest.append(pa.array(least, pa.float64(), mask=np.array([x not in references for x in langs], bool)))
             kept = [batch.column(i) for i, name in enumerate(batch.schema.names) if name not in ("lang", "kinds", "common")]
             yield pa.RecordBatch.from_arrays(kept + nearest, names)
 
@@ -119,6 +124,6 @@ def apply_rules(docs: DataFrame, kinds_limit: float = 0.28, common_limit: float
     names = [*plain.columns, "kinds_distance", "common_distance"]
     schema = plain.schema.add("kinds_distance", "double").add("common_distance", "double")
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    odd = (F.col("word_chars") >= least_chars) & (F.col("kinds_distance") > kinds_limit)
-    odd |= (F.col("n_words") >= least_words) & (F.col("common_distance") > common_limit)
+    odd = (F.col("word_chars") >= least_chars) & F.coalesce(F.col("kinds_distance") > kinds_limit, F.lit(False))
+    odd |= (F.col("n_words") >= least_words) & F.coalesce(F.col("common_distance") > common_limit, F.lit(False))
     return measured.mapInArrow(judge, schema).withColumns({"base_failed": failed, "kept": ~failed & ~odd})

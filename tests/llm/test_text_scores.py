@@ -62,6 +62,17 @@ def test_rules_keep_labelled_good_texts(spark, medium):
     assert kept(1) > 0.97 and kept(0) < 0.5
 
 
+def test_rules_keep_good_texts_of_every_language(spark):
+    # Random words made up for the test, in Latin, Cyrillic and Greek letters.
+    rng = random.Random(8)
+    common = "the of and to in is that for it as was with be by on not or are from at this".split()
+    prose = lambda letters, also=(): " ".join(rng.choice(also) if also and rng.random() < 0.4 else "".join(rng.choices(letters, k=rng.randint(3, 9))) for _ in range(200))
+    rows = [("en", prose("abcdefghij", common)) for _ in range(30)] + [("ru", prose("абвгдежзик")) for _ in range(5)] + [("el", prose("αβγδεζηθικ")), (None, prose("абвгдежзик"))]
+    rows += [("en", prose("#*$%&|<>"))]
+    found = apply_rules(spark.createDataFrame(rows, "lang string, text string")).collect()
+    assert [r.kept for r in found] == [True] * 37 + [False]
+
+
 def luhn(digits):
     return sum(int(d) if i % 2 == 0 else sum(map(int, str(2 * int(d)))) for i, d in enumerate(digits[::-1])) % 10 == 0
 
