@@ -31,7 +31,16 @@ _IP = re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _LOGIN = re.compile(r"://[^\s/@\"'<>]+@[^\s\"'<>]+")
-_ACCOUNT = re.compile(r"[\s:=#]{1,3}([A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30})(?![A-Za-z0-9])")
+_ACCOUNT = re.compile(r"[\s:=#]{1,3}([A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30})")
+_WORD_CHAR = re.compile(r"[A-Za-z0-9]")
+#: Characters of an account number by country, as registered for the international standard.
+ACCOUNT_LENGTHS = {
+    country: length for length, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FO GL NL SD FK", 19: "MK SI", 20: "AT BA EE KZ LT LU XK MN", 21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM TL SO", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+        26: "IS TR", 27: "BI DJ FR GR IT MC SM MR", 28: "AL AZ BY CY DO GT HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+    }.items() for country in countries.split()
+}
 _SECRET = re.compile(r"[\"']?\s{0,3}[:=]?\s{0,3}[\"']?([A-Za-z0-9+/_.-]{16,})")
 
 
@@ -47,6 +56,24 @@ def valid_account(number: str) -> bool:
     return int("".join(str(int(c, 36)) for c in number[4:] + number[:4])) % 97 == 1
 
 
+def account_end(text: str, start: int, end: int) -> int | None:
+    """Where the account number from ``start`` ends, at ``end`` or before; None if there is none.
+
+    Capitals and digits of the next words may look like a part of it, so the check digits decide.  If they fit
+    more than one end, that of the country's length counts, or else the last.
+    """
+    length, last = ACCOUNT_LENGTHS.get(text[start : start + 2]), None
+    for stop in range(end, start, -1):
+        if text[stop - 1] == " " or _WORD_CHAR.match(text, stop):
+            continue
+        number = text[start:stop].replace(" ", "")
+        if len(number) >= 15 and valid_account(number):
+            if len(number) == length:
+                return stop
+            last = last or stop
+    return last
+
+
 def _automaton() -> ahocorasick.Automaton:
     automaton = ahocorasick.Automaton()
     for anchor in ("@", "+", *"0123456789"):
@@ -99,9 +126,9 @@ def find_spans(text: bytes, automaton: ahocorasick.Automaton) -> list[tuple[str,
             if start < at and at >= free["login"] and (m := _LOGIN.match(text, at)):
                 take("login", start, m.end())
         elif last + 1 >= free[anchor] and (m := (_ACCOUNT if anchor == "account" else _SECRET).match(text, last + 1)):
-            valid = valid_account(m[1]) if anchor == "account" else bool(_DIGITS.search(m[1]))
-            if valid:
-                take(anchor, m.start(1), m.end(1))
+            end = account_end(text, m.start(1), m.end(1)) if anchor == "account" else m.end(1) if _DIGITS.search(m[1]) else None
+            if end is not None:
+                take(anchor, m.start(1), end)
     return sorted(found, key=lambda s: (KINDS.index(s[0]), s[1]))
 
 

@@ -105,6 +105,14 @@ def test_identifiers_after_cues(spark):
         ("account", "GB82 WEST 1234 5698 7654 32"), ("secret", "0123456789abcdef0123"), ("login", "ftp://joe:pw@files.example.com/a")}
 
 
+def test_account_numbers_end_before_the_next_word(spark):
+    # Example numbers of the public standard in made-up sentences; the last has a wrong check digit.
+    texts = ["IBAN: GB82 WEST 1234 5698 7654 32 BIC ABCDGB22", "IBAN GB82WEST12345698765432 12 March", "IBAN GB82WEST12345698765432", "IBAN GB83WEST12345698765432 12 March"]
+    found = personal_data(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    assert [[r.row.text[s.start : s.end] for s in r.spans if s.kind == "account"] for r in found] == [
+        ["GB82 WEST 1234 5698 7654 32"], ["GB82WEST12345698765432"], ["GB82WEST12345698765432"], []]
+
+
 def ranking(scores, truth):
     """Share of pairs of a positive and a negative that the scores put in order."""
     one, zero = scores[truth == 1], scores[truth == 0]
