@@ -73,6 +73,9 @@ def fit_quality(trusted: np.ndarray, unlabelled: np.ndarray, bins: int = 24, ste
     are absent, the unlabelled have the prior times the density of the trusted, so the smallest ratio
     over the best-scored regions of rows that the plain model has not seen is the estimate.  The final weights minimise the unbiased risk of
     good against bad texts, whose part for the bad ones is kept from falling below zero.
+
+    The score 0.5 lies just below the trusted texts.  If no more unlabelled texts fall below them than chance
+    brings about among good texts, nothing shows that there are bad ones, and every text scores 0.5 or more.
     """
     both = np.concatenate([trusted, unlabelled])
     edges = np.quantile(both, np.linspace(0, 1, bins + 1)[1:-1], axis=0).T
@@ -89,7 +92,7 @@ def fit_quality(trusted: np.ndarray, unlabelled: np.ndarray, bins: int = 24, ste
     good, any_ = (np.sort(first[rows[1::2]].sum(1)) if len(rows) > 1 else np.zeros(1) for rows in (p, u))
     cuts = good[(np.linspace(0, 0.5, 11) * len(good)).astype(int)]
     above = lambda scores: 1 - np.searchsorted(scores, cuts) / len(scores)
-    model.prior = prior = float(np.clip((above(any_) / above(good)).min(), 0.05, 0.98))
+    model.prior = prior = float(np.clip((above(any_) / above(good)).min(), 0.05, 1.0))
 
     def gradient(w: np.ndarray) -> np.ndarray:
         zp, zu = w[p].sum(1), w[u].sum(1)
@@ -98,8 +101,11 @@ def fit_quality(trusted: np.ndarray, unlabelled: np.ndarray, bins: int = 24, ste
         return prior * spread(p, sigmoid(zp) - 1) + (bad if bad_risk >= 0 else -bad) + penalty * w
 
     model.weights = _descend(gradient, size, steps)
-    # The score 0.5 belongs where the prior's share of the unlabelled texts lies above it.
-    model.weights -= np.quantile(model.weights[u].sum(1), 1 - prior) / len(edges)
+    least = model.weights[p].sum(1).min()
+    below = np.count_nonzero(model.weights[u].sum(1) < least)
+    if (len(u) / (len(u) + len(p))) ** below > 1e-3:
+        least = model.weights.reshape(len(edges), -1).min(axis=1).sum()
+    model.weights -= (least - 1e-6) / len(edges)
     return model
 
 

@@ -126,6 +126,13 @@ def test_scores_rank_held_out_labels(spark, medium, job, label, least):
     assert rows["score"].between(0, 1).all()
 
 
+def test_a_clean_corpus_passes_whole(spark, medium):
+    labels = spark.read.parquet(f"{medium}/labels.parquet").filter("quality = 1").select("doc_id").distinct()
+    docs = spark.read.parquet(f"{medium}/documents.parquet").join(labels, "doc_id")
+    model = train_quality(docs, labels.filter("doc_id % 2 = 0"))
+    assert score_quality(docs, model).filter("score < 0.5").count() == 0
+
+
 def test_unseen_misspellings_are_near_known_words():
     rng = random.Random(2)
     calm = ["".join(rng.choices("abcdefghij", k=6)) for _ in range(300)]
