@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farebox.llm.alignment import align_tokens
+from farebox.llm.collocations import collocations, frequent_phrases
 from farebox.llm.decontamination import benchmark_passages
 from farebox.llm.mixing import mix_copies
 from farebox.llm.near_duplicates import near_duplicate_groups
 from farebox.llm.personal_data import personal_data
 from farebox.llm.quality import QualityModel, score_quality, train_quality
 from farebox.llm.rules import apply_rules
+from farebox.llm.secrets import find_secrets
 from farebox.llm.sharding import assign_shards, number_in_shards, stored_bytes
 from farebox.llm.toxicity import score_toxicity, train_toxicity
 from farebox.llm.warc import read_archives, write_archives
-from farebox.session import new_run_dir, read_table
+from farebox.session import cut_lineage, new_run_dir, read_table
 
 SHARDS = 16
 
@@ -87,10 +92,8 @@ def apply_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
         "row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "kinds_distance", "common_distance")
 
 
-def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Spans of personal data in every document, with counts of the four main kinds."""
-    found = personal_data(read_table(spark, tables_dir, "documents"), carry=["doc_id"])
-    main = ["email", "ip", "card", "phone"]
+def listed_spans(found: DataFrame, main: list[str]) -> DataFrame:
+    """Counts of the ``main`` kinds of spans, a digest of these, and all spans as text."""
     of = lambda *kinds: F.filter("spans", lambda s: s["kind"].isin(*kinds))
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
     return found.select(
@@ -98,6 +101,31 @@ def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(listed(of(*main)).cast("binary"), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
 
 
+def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spans of personal data in every document, with counts of the four main kinds."""
+    return listed_spans(personal_data(read_table(spark, tables_dir, "documents"), carry=["doc_id"]), ["email", "ip", "card", "phone"])
+
+
+def find_document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spans of passwords, keys and tokens in every document, with counts of the three main kinds."""
+    return listed_spans(find_secrets(read_table(spark, tables_dir, "documents"), carry=["doc_id"]), ["assign", "access", "hex"])
+
+
+def rank_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language of the documents."""
+    return collocations(cut_lineage(frequent_phrases(read_table(spark, tables_dir, "documents"))))
+
+
+def align_document_tokens(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How two tokenizers cut every document, and how usual their pairs of tokens are in the corpus.
+
+    ``tokenizers`` is the folder of both vocabulary files, by default the one that TOKENIZER_DIR names.
+    """
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    found = align_tokens(read_table(spark, tables_dir, "documents"), f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model", carry=["doc_id"], digest=True)
+    return found.select("row.doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
+
+
 def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All pages written to WARC archives in the shared folder and read back."""
     path = new_run_dir(spark, "archives")
