@@ -67,6 +67,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written as a table in the shared folder, and read from there.
+
+    As :func:`cut_lineage`, but the planner then knows the table's real size and reads only the columns in use.  Loops need this: a
+    checkpoint keeps the size that was estimated for its plan, and estimates of joins multiply with each pass.
+    """
+    path = new_run_dir(df.sparkSession, "tables")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Path of a named Parquet table inside a folder of tables."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
