@@ -10,11 +10,11 @@ from farebox.plans.raw_files import union_monthly_files
 def test_whole_bodies_finite_numbers_and_top_level_keys(spark):
     bodies = [
         '{"instances":[{"x":{"PULocationID":9},"PULocationID":7.0,"DOLocationID":"007","fare_amount":"NaN","tolls_amount":"-Infinity","trip_distance":"1.5"}]}',
-        '{"instances":[]} tail', '{"instances":[]}{}', '{"instances":[', '{"a":1}', "", None,
+        '{"instances":[]} tail', '{"instances":[]}{}', '{"instances":[', '{"a":1}', "", None, '{"instances": []}, 5', "1, 2", '{"instances": []}, "end"]', '{"instances": []}, "after": "end"}',
     ]
     df = spark.createDataFrame(list(enumerate(bodies)), "request_id long, body string")
     problems = [r[0] for r in df.orderBy("request_id").select(request_problem()).collect()]
-    assert problems == [None, "invalid_json", "invalid_json", "invalid_json", "no_instances", "invalid_json", "invalid_json"]
+    assert problems == [None, "invalid_json", "invalid_json", "invalid_json", "no_instances", *["invalid_json"] * 6]
     (row,) = request_instances(df).collect()
     assert (row.PULocationID, row.DOLocationID, row.fare_amount, row.tolls_amount, row.trip_distance) == ("7", "007", None, None, 1.5)
 
