@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterable
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.schemas import CATEGORY_FEATURES, NUMERIC_FEATURES
+from farebox.session import stored
 
 # Rank error bound of the approximate median, as a fraction of the values: 1 / accuracy.
 APPROX_ACCURACY = 10_000
@@ -15,35 +19,37 @@ APPROX_ACCURACY = 10_000
 MEDIAN_BUCKETS = 256
 
 
-def lower_median(df: DataFrame, column: str, buckets: int = MEDIAN_BUCKETS):
-    """The exact lower middle value of a column's non-null values, or None.
+def lower_medians(df: DataFrame, columns: Iterable[str], buckets: int = MEDIAN_BUCKETS) -> dict[str, float]:
+    """The exact lower middle value of each column's non-null values; columns without any are left out.
 
-    Distributed selection in two levels, with no task ever holding more than
-    one slice of the distinct values: (1) count rows per distinct value,
-    (2) cut the distinct values into ``buckets`` ranges at approximate
-    quantiles and total the rows per range (one small row per range), (3)
-    find the range holding the wanted rank and walk only that range's
-    distinct values in order.
+    The rows are read once, for one table of counts by column and value.  From that table all medians are picked together:
+    (1) cut each column's values into ``buckets`` ranges at approximate quantiles, (2) total the
+    rows of each range, (3) walk only the one range of each column that holds the wanted rank.
+    No task ever holds more than one such range.
     """
-    x = F.col(column).cast("double")
-    values = df.select(x.alias("v")).where(F.col("v").isNotNull()).groupBy("v").agg(F.count(F.lit(1)).alias("n"))
-    stats = values.agg(F.sum("n").alias("m"),
-                       F.percentile_approx("v", [i / buckets for i in range(1, buckets)], APPROX_ACCURACY).alias("cuts")).first()
-    if not stats["m"]:
-        return None
-    rank = (stats["m"] - 1) // 2
-    cuts = sorted(set(stats["cuts"] or []))
-    slot = F.size(F.filter(F.array(*[F.lit(c) for c in cuts]), lambda c: c < F.col("v"))) if cuts else F.lit(0)
+    cells = F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("v")) for c in columns]))
+    values = stored(df.select(cells.alias("cell")).select("cell.*").where("v IS NOT NULL").groupBy("feature", "v").agg(F.count(F.lit(1)).alias("n")))
+    stats = values.groupBy("feature").agg(
+        F.sum("n").alias("rows"), F.percentile_approx("v", [i / buckets for i in range(1, buckets)], APPROX_ACCURACY).alias("cuts")).collect()
+    if not stats:
+        return {}
+    slot = F.coalesce(*[F.when(F.col("feature") == r["feature"], F.size(F.filter(F.lit(sorted(set(r["cuts"]))), lambda c: c < F.col("v")))) for r in stats])
     ranged = values.withColumn("slot", slot)
-    totals = sorted((r["slot"], r["rows"]) for r in ranged.groupBy("slot").agg(F.sum("n").alias("rows")).collect())
-    before = 0
-    for slot_id, rows in totals:
-        if before + rows > rank:
-            break
-        before += rows
-    walk = Window.orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-    inside = ranged.where(F.col("slot") == slot_id).withColumn("upto", F.sum("n").over(walk) + F.lit(before))
-    return inside.where(F.col("upto") > rank).agg(F.min("v")).first()[0]
+    totals = sorted(ranged.groupBy("feature", "slot").agg(F.sum("n").alias("rows")).collect())
+    wanted = []
+    for r in stats:
+        before, rank = 0, (r["rows"] - 1) // 2
+        for feature, number, rows in totals:
+            if feature == r["feature"]:
+                if before + rows > rank:
+                    wanted.append((feature, number, rank - before))
+                    break
+                before += rows
+    picked = reduce(Column.__or__, [(F.col("feature") == feature) & (F.col("slot") == number) for feature, number, _ in wanted])
+    rank = F.coalesce(*[F.when(F.col("feature") == feature, F.lit(within)) for feature, _, within in wanted])
+    walk = Window.partitionBy("feature").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+    inside = ranged.where(picked).withColumn("upto", F.sum("n").over(walk)).where(F.col("upto") > rank)
+    return {r["feature"]: r["median"] for r in inside.groupBy("feature").agg(F.min("v").alias("median")).collect()}
 
 
 def _median(c: str):
@@ -54,14 +60,15 @@ def feature_info(train: DataFrame, exact_median: bool = True) -> DataFrame:
     """One row per input feature over the training rows.
 
     Numbers get min, max, mean, sample standard deviation and the lower
-    middle value as median (exact by :func:`lower_median`, or approximate
+    middle value as median (exact by :func:`lower_medians`, or approximate
     within a rank error of 1 / APPROX_ACCURACY); categories get the number of
     distinct non-null levels.  Every feature gets its null count.
     """
+    medians = lower_medians(train, NUMERIC_FEATURES) if exact_median else {}
     aggs = []
     for c in NUMERIC_FEATURES:
         x = F.col(c).cast("double")
-        median = F.lit(lower_median(train, c)).cast("double") if exact_median else _median(c)
+        median = F.lit(medians.get(c)).cast("double") if exact_median else _median(c)
         aggs += [F.min(x).alias(f"{c}__min"), F.max(x).alias(f"{c}__max"), F.avg(x).alias(f"{c}__mean"),
                  F.stddev_samp(x).alias(f"{c}__stddev"), median.alias(f"{c}__median"),
                  F.count_if(x.isNull()).alias(f"{c}__nulls")]

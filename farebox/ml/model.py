@@ -6,8 +6,8 @@ executors and only a small system is solved on the driver.
 
 Scoring uses a *scoring card* read off the fitted pipeline: the intercept,
 one weight and training mean per number, and one weight per level plus the
-block's training-average term per category.  A prediction is then a plain
-column expression (no Python, no shuffle), and a level never seen in
+block's training-average term per category.  A prediction looks the levels up in
+small broadcast tables (no Python, no shuffle), and a level never seen in
 training contributes its feature's training-average term, so such rows
 still get finite, well-defined predictions.  The same card gives each
 feature's attribution (its term minus that term's training mean) and the
@@ -39,16 +39,21 @@ class ScoringCard:
     categories: list[tuple[str, dict[str, float], float]]  # (feature, weight per level, training-average term)
     extra: dict = field(default_factory=dict)
 
-    def terms(self) -> dict[str, Column]:
-        """Each feature's additive term in the prediction, as a column expression."""
-        out = {}
-        for name, weight, mean in self.numeric:
-            out[name] = F.lit(weight) * F.coalesce(F.col(name).cast("double"), F.lit(mean))
-        for name, weights, average in self.categories:
-            pairs = [x for lv, w in sorted(weights.items()) for x in (F.lit(lv), F.lit(w))]
-            lookup = F.create_map(*pairs)[level(name)] if pairs else F.lit(None).cast("double")
-            out[name] = F.coalesce(lookup, F.lit(average))
-        return out
+    def with_terms(self, rows: DataFrame, column: str) -> DataFrame:
+        """``rows`` with a struct of each feature's additive term in the prediction.
+
+        Level weights are small tables, one for each category, with as many rows as the card has levels.  They are sent to every task, so
+        each row looks a level up once, by hash, and nothing is shuffled.
+        """
+        spark = rows.sparkSession
+        terms = [(F.lit(weight) * F.coalesce(F.col(name).cast("double"), F.lit(mean))).alias(name) for name, weight, mean in self.numeric]
+        scored = rows
+        for i, (name, weights, average) in enumerate(self.categories):
+            key, weight = f"{column}_level_{i}", f"{column}_weight_{i}"
+            table = spark.createDataFrame(sorted(weights.items()), f"{key} string, {weight} double")
+            scored = scored.join(F.broadcast(table), level(name) == F.col(key), "left").drop(key)
+            terms.append(F.coalesce(weight, F.lit(average)).alias(name))
+        return scored.select(*(F.col(f"`{c}`") for c in rows.columns), F.struct(*terms).alias(column))
 
     def mean_terms(self) -> dict[str, float]:
         """Each term's mean over the training rows."""
@@ -60,15 +65,13 @@ class ScoringCard:
         """The mean training prediction."""
         return self.intercept + sum(self.mean_terms().values())
 
-    def prediction(self) -> Column:
-        total = F.lit(self.intercept)
-        for term in self.terms().values():
-            total = total + term
-        return total
+    def total(self, terms: str) -> Column:
+        """The prediction, from a column of terms."""
+        return sum((F.col(terms)[name] for name in self.mean_terms()), F.lit(self.intercept))
 
-    def attributions(self) -> dict[str, Column]:
-        means = self.mean_terms()
-        return {name: term - F.lit(means[name]) for name, term in self.terms().items()}
+    def score(self, rows: DataFrame, prediction: str) -> DataFrame:
+        """``rows`` with their prediction."""
+        return self.with_terms(rows, "_terms").withColumn(prediction, self.total("_terms")).drop("_terms")
 
     def to_json(self) -> str:
         return json.dumps({"intercept": self.intercept, "numeric": self.numeric,
@@ -88,7 +91,7 @@ class TipModel:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """``rows`` with ``predicted_tip_amount``; always finite."""
-        return rows.withColumn(PREDICTION, self.card.prediction())
+        return self.card.score(rows, PREDICTION)
 
 
 def level_shares(train: DataFrame) -> dict[str, dict[str, float]]:
@@ -207,15 +210,15 @@ def grouped_regression_metrics(scored: DataFrame, group: str, label: str = LABEL
 def explain(model: TipModel, rows: DataFrame, top_k: int = 3, key: str = "trip_id") -> DataFrame:
     """The ``top_k`` features that moved each prediction most from the baseline.
 
-    Attributions are column expressions; ranking sorts a seven-element array
+    An attribution is a term less its training mean; ranking sorts a seven-element array
     inside each row, so explaining needs no shuffle.
     """
     card = model.card
     entries = [
-        F.struct((-F.abs(a)).alias("_order"), F.lit(name).alias("feature"), a.alias("attribution"))
-        for name, a in card.attributions().items()
+        F.struct((-F.abs(F.col("_terms")[name] - mean)).alias("_order"), F.lit(name).alias("feature"), (F.col("_terms")[name] - mean).alias("attribution"))
+        for name, mean in card.mean_terms().items()
     ]
     ranked = F.slice(F.array_sort(F.array(*entries)), 1, top_k)
-    return rows.select(F.col(key), card.prediction().alias(PREDICTION), F.posexplode(ranked).alias("_pos", "_e")).select(
+    return card.with_terms(rows, "_terms").select(F.col(key), card.total("_terms").alias(PREDICTION), F.posexplode(ranked).alias("_pos", "_e")).select(
         F.col(key), (F.col("_pos") + 1).cast("long").alias("rank"), F.col("_e.feature").alias("feature"),
         F.col("_e.attribution").alias("attribution"), F.col(PREDICTION), F.lit(card.baseline()).alias("baseline"))

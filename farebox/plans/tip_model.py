@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.ml.functions import vector_to_array
+from pyspark.sql import functions as F
 
 from farebox.ml.describe import feature_info
 from farebox.ml.features import encode_features, feature_rows, is_eval, split_rows
@@ -22,10 +23,11 @@ from farebox.ml.model import (
     save_model,
     train_linear,
 )
+from farebox.ml.retraining import retrain_monthly
 from farebox.ml.tuning import tune_linear
 from farebox.operators.layout import ctas, ctas_partitioned
 from farebox.plans.ingest import NAMESPACE, ensure_namespace
-from farebox.schemas import TRIP_KEY
+from farebox.schemas import LABEL, TRIP_KEY
 from farebox.session import new_run_dir, read_table
 from farebox.sources.tables import external_table
 
@@ -204,3 +206,10 @@ def lake_to_tip_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     metrics = regression_metrics(model.predict(held))
     return ctas(metrics, f"{NAMESPACE}.lake_tip_metrics")
 
+
+def retrain_and_promote_tip_model(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """A version of the tip model for each month but the last, exported below ``folder``; the best on the last month goes live."""
+    trips = read_table(spark, tables_dir, "yellow_trips")
+    files = sorted(r[0] for r in trips.select("source_file").distinct().collect())  # one a month
+    rows = lambda file: feature_rows(trips.where(F.col("source_file") == file)).where(F.col(LABEL).isNotNull())
+    return retrain_monthly(spark, [(f, rows(f)) for f in files[:-1]], rows(files[-1]) if files else trips, folder or model_store(spark))

@@ -69,7 +69,7 @@ def test_unseen_level_and_missing_number_score_finite(spark, fitted):
     assert value is not None and math.isfinite(value)
     card = model.card
     pu = dict((n, a) for n, _, a in card.categories)["PULocationID"]
-    terms = rows.select(card.terms()["PULocationID"].alias("t")).first()["t"]
+    terms = card.with_terms(rows, "terms").first()["terms"]["PULocationID"]
     assert math.isclose(terms, pu)
 
 
@@ -127,15 +127,16 @@ def test_tuning_marks_one_best(spark, small):
 
 
 def test_exact_median_is_lower_middle_value(spark):
-    from farebox.ml.describe import lower_median
+    from farebox.ml.describe import lower_medians
     rng = np.random.default_rng(3)
     values = [float(v) for v in rng.integers(0, 50, size=1001)] + [7.0] * 400 + [None] * 30
-    df = spark.createDataFrame([(v,) for v in values], "x double")
-    kept = sorted(v for v in values if v is not None)
-    assert lower_median(df, "x", buckets=8) == kept[(len(kept) - 1) // 2]
+    others = [-v if v is not None else 1e9 for v in values]
+    df = spark.createDataFrame([(v, w, None) for v, w in zip(values, others)], "x double, feature double, none double")
+    middle = lambda kept: sorted(kept)[(len(kept) - 1) // 2]
+    assert lower_medians(df, ["x", "feature", "none"], buckets=8) == {"x": middle([v for v in values if v is not None]), "feature": middle(others)}
     even = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (4.0,)], "x double")
-    assert lower_median(even, "x") == 2.0
-    assert lower_median(spark.createDataFrame([(None,)], "x double"), "x") is None
+    assert lower_medians(even, ["x"]) == {"x": 2.0}
+    assert lower_medians(even.limit(0), ["x"]) == {}
 
 
 def test_grouped_metrics_agree_with_overall(spark, fitted):
