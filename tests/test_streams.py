@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import gzip
 import os
 
@@ -12,7 +13,7 @@ from farebox.session import new_run_dir
 from farebox.sources.text_files import csv_gzip_scan, read_text_lines
 from farebox.schemas import csv_schema
 from farebox.streaming.files import files_to_table, read_batches
-from farebox.streaming.summaries import summarise_stream
+from farebox.streaming.summaries import hourly_borough_revenue, keep_current, summarise_stream
 
 HEADER = "VendorID,tpep_pickup_datetime,passenger_count,PULocationID"
 
@@ -113,3 +114,22 @@ def test_zone_load_keeps_text_and_replaces_on_rerun(spark):
     first = sorted(map(tuple, load_zone_file(spark, folder, "zone_test").collect()))
     again = sorted(map(tuple, load_zone_file(spark, folder, "zone_test").collect()))
     assert first == again == [(1, "North ", "Élan", "Airports"), (2, None, "Elan", None), (3, "Unknown", None, None)]
+
+
+def test_revenue_of_two_feeds_counts_copies_once_across_a_restart(spark):
+    root = new_run_dir(spark, "revenue")
+    schema = "trip_id long, pickup timestamp_ntz, PULocationID long, total_amount double"
+    zones = spark.createDataFrame([(1, "North"), (2, "North"), (3, None)], "location_id long, borough string")
+    at = lambda hour, minute=0: dt.datetime(2024, 1, 1, hour, minute)
+    # Trips made up for the test: each service numbers its own, and an old hour comes last.
+    first = {"yellow": [(1, at(9), 1, 0.1), (2, at(9, 59), 2, 0.2), (1, at(9), 1, 0.1)], "green": [(1, at(9, 30), 1, 5.0), (4, at(20), 3, 1.0)]}
+    second = {"yellow": [(2, at(9, 59), 2, 0.2), (3, at(2), 9, 7.0), (5, at(2), None, 7.0), (6, at(2), 2, -1.0)], "green": [(4, at(20), 3, 1.0), (7, at(20), 3, 2.5)]}
+    for landed in (first, second):
+        for service, rows in landed.items():
+            spark.createDataFrame(rows, schema).write.mode("append").parquet(f"{root}/{service}")
+        feeds = {s: (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{root}/{s}"), "pickup") for s in landed}
+        keep_current(hourly_borough_revenue(feeds, zones), f"{root}/out", f"{root}/checkpoint")
+    expected = {(at(9), "North", 3, 5.3), (at(20), None, 2, 3.5), (at(2), "North", 1, -1.0)}
+    assert set(map(tuple, spark.read.parquet(f"{root}/out").collect())) == expected
+    batch = hourly_borough_revenue({s: (spark.read.parquet(f"{root}/{s}"), "pickup") for s in first}, zones)
+    assert set(map(tuple, batch.collect())) == expected
