@@ -9,7 +9,9 @@ short.  The links found so far join nodes into groups.
 
 A dense region can hold many nodes between the two ends of a link.  Every node with more of the same prefix than it has
 met is therefore crowded, and the crowded nodes are joined by their rare shingles.  Two similar texts cannot differ in all of these, so the join
-needs no reach.  It passes over pairs within a group, so a large group does not meet itself again.
+needs no reach.  By then the neighbours' links have made groups, and pairs within a group are passed over, so a large group does not meet itself again.
+Texts that are just not similar enough would still give pairs with the square of a crowd.  The parities of their shingles rule
+most of them out: two sets differ in at least as many shingles as parities.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 
 from farebox.llm.components import connected_components
 from farebox.llm.words import shingle_hashes, split_words, utf8_texts, word_hashes
-from farebox.session import cut_lineage
+from farebox.session import stored
 
 TREES, DEPTH, VALUES = 12, 8, 128
 LEAST_PREFIX = 3
@@ -32,7 +34,10 @@ NEIGHBOURS, CLOSE_NEIGHBOURS = 8, 2
 #: Bits of a shingle's hash that number its slot in the table of frequencies. Shingles that share a slot count as less rare, which costs time only.
 SLOT_BITS = 20
 #: Signature bits of 128 that may differ. Texts of similarity 0.75 differ in 16 on average, with a deviation of 3.7.
+#: A similar pair differs in more with a probability of one in 100,000, and is then only found through other texts.
 MOST_DIFFERENT_BITS = 34
+#: Each shingle flips one of so many parities.  They tell sets of up to some 1,500 shingles apart; larger ones are left to the signature bits.
+PARITY_BITS = 10
 
 _FACTORS = np.random.default_rng(20240131).integers(0, 1 << 63, VALUES, np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -50,30 +55,31 @@ def _describe(width: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, nodes, sketches, trees = [], [], [], []
+            sizes, nodes, sketches, trees, parities = [], [], [], [], []
             for text in utf8_texts(batch.column("text")):
                 shingles = np.unique(shingle_hashes(word_hashes(split_words(text)), width))
                 sizes.append(len(shingles))
                 if not len(shingles):
-                    nodes.append(None), sketches.append(None), trees.append(None)
+                    nodes.append(None), sketches.append(None), trees.append(None), parities.append(None)
                     continue
                 least = _signature(shingles)
                 nodes.append(xxhash.xxh3_128_digest(shingles.tobytes()))
                 sketches.append(np.packbits((least >> np.uint64(20)).astype(np.uint8) & 1).tobytes())
                 trees.append((least[: TREES * DEPTH] >> np.uint64(12)).astype(np.uint32).tobytes())
+                parities.append(np.packbits(np.bincount((shingles >> np.uint64(64 - PARITY_BITS)).astype(np.int64), minlength=1 << PARITY_BITS).astype(np.uint8) & 1).tobytes())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), batch.column("content"), pa.array(sizes, pa.int64()), *(pa.array(x, pa.binary()) for x in (nodes, sketches, trees))],
-                ["id", "content", "n_shingles", "node", "sketch", "trees"],
+                [batch.column("id"), batch.column("content"), pa.array(sizes, pa.int64()), *(pa.array(x, pa.binary()) for x in (nodes, sketches, trees, parities))],
+                ["id", "content", "n_shingles", "node", "sketch", "trees", "parities"],
             )
 
     return run
 
 
 def describe_texts(docs: DataFrame, doc_id: str, text: str, width: int) -> DataFrame:
-    """Per row: ``id``, ``content`` (a hash of the text), ``n_shingles``, ``node``, ``sketch``, ``trees``."""
+    """Per row: ``id``, ``content`` (a hash of the text), ``n_shingles``, ``node``, ``sketch``, ``trees``, ``parities``."""
     source = docs.select(F.col(doc_id).alias("id"), F.xxhash64(text).alias("content"), F.col(text).alias("text"))
     kind = source.schema["id"].dataType.simpleString()
-    return source.mapInArrow(_describe(width), f"id {kind}, content long, n_shingles long, node binary, sketch binary, trees binary")
+    return source.mapInArrow(_describe(width), f"id {kind}, content long, n_shingles long, node binary, sketch binary, trees binary, parities binary")
 
 
 _ENTRY = ["tree", "prefix", "node", "sketch"]
@@ -155,10 +161,10 @@ def candidate_pairs(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
         "tree", F.substring("trees", F.col("tree") * DEPTH * 4 + 1, F.lit(DEPTH * 4)).alias("prefix"), "node", "sketch")
     parts = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order = ["tree", "prefix", "node"]
-    found = cut_lineage(entries.repartitionByRange(parts, *order).sortWithinPartitions(*order).mapInArrow(_neighbours, _FOUND))
+    found = stored(entries.repartitionByRange(parts, *order).sortWithinPartitions(*order).mapInArrow(_neighbours, _FOUND))
     # The ends of the stretches are a few rows for each task; one more sort brings those of adjacent tasks together.
     ends = found.filter("node IS NOT NULL").select(*_ENTRY).distinct()
-    across = cut_lineage(ends.repartition("tree").sortWithinPartitions(*order).mapInArrow(_neighbours, _FOUND))
+    across = stored(ends.repartition("tree").sortWithinPartitions(*order).mapInArrow(_neighbours, _FOUND))
     found = found.unionByName(across).filter("a IS NOT NULL")
     pairs = found.filter("b IS NOT NULL").groupBy("a", "b").agg(F.min("bits").alias("bits"))
     return pairs, found.filter("b IS NULL").select(F.col("a").alias("node")).distinct()
@@ -182,7 +188,7 @@ def _count_slots(width: int):
     return run
 
 
-_RARE = "shingle long, size int, most int, group long, node binary, sketch binary"
+_RARE = "shingle long, size int, most int, group long, node binary, sketch binary, parities binary"
 
 
 def _rare_shingles(width: int, percent: int, times: np.ndarray):
@@ -207,8 +213,8 @@ def _rare_shingles(width: int, percent: int, times: np.ndarray):
             if rows:
                 of = pa.array(np.concatenate(rows))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(shingles)), *(pa.array(np.concatenate(x), pa.int32()) for x in (sizes, most)), *(batch.column(c).take(of) for c in ("group", "node", "sketch"))],
-                    ["shingle", "size", "most", "group", "node", "sketch"])
+                    [pa.array(np.concatenate(shingles)), *(pa.array(np.concatenate(x), pa.int32()) for x in (sizes, most)), *(batch.column(c).take(of) for c in ("group", "node", "sketch", "parities"))],
+                    ["shingle", "size", "most", "group", "node", "sketch", "parities"])
 
     return run
 
@@ -223,7 +229,7 @@ def _sharing(percent: int):
         mixed = np.flatnonzero(np.minimum.reduceat(group, starts) != np.maximum.reduceat(group, starts))
         if not len(mixed):
             return
-        sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint64).reshape(-1, 2)
+        sketch, parities = (np.frombuffer(b"".join(table[c].to_pylist()), np.uint64).reshape(len(table), -1) for c in ("sketch", "parities"))
         node = np.array(table["node"].to_pylist(), object)
         one, other, held = [], [], 0
         for start, stop in zip(starts[mixed], stops[mixed], strict=True):
@@ -235,6 +241,7 @@ def _sharing(percent: int):
                 near = np.arange(least[i], end[i])
                 near = near[(limits[near] >= sizes[i]) & (groups[near] != groups[i]) & (largest[near] | (near > i))] + start
                 near = near[_different_bits(sketch[near], sketch[start + i]) <= MOST_DIFFERENT_BITS]
+                near = near[_may_be_similar(percent, size[near] + size[start + i], parities[near], parities[start + i])]
                 if len(near):
                     one.append(np.full(len(near), start + i)), other.append(near)
                     held += len(near)
@@ -266,7 +273,7 @@ def _sharing(percent: int):
 
 
 def pairs_by_rare_shingles(texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """Distinct pairs ``a`` < ``b`` of different ``group`` that include all similar ones, for ``node``, ``text``, ``sketch`` and ``group``."""
+    """Distinct pairs ``a`` < ``b`` of different ``group`` that include all similar ones, for ``node``, ``text``, ``sketch``, ``parities`` and ``group``."""
     counted = texts.select("text").mapInArrow(_count_slots(width), "slot long, times long").groupBy("slot").agg(F.sum("times").alias("times")).toArrow()
     times = np.zeros(1 << SLOT_BITS, np.int64)
     times[counted["slot"].to_numpy()] = counted["times"].to_numpy()
@@ -274,6 +281,23 @@ def pairs_by_rare_shingles(texts: DataFrame, width: int, percent: int) -> DataFr
     return rare.repartition("shingle").sortWithinPartitions("shingle", "size").mapInArrow(_sharing(percent), "a binary, b binary").distinct()
 
 
+def _may_be_similar(percent: int, size: np.ndarray, parities: np.ndarray, other_parities: np.ndarray) -> np.ndarray:
+    """Whether sets may be similar that have ``size`` shingles together: these differ in at most size * (100 - percent) / (100 + percent)."""
+    return (100 + percent) * _different_bits(parities, other_parities) <= (100 - percent) * size
+
+
+def _plausible(percent: int):
+    """Task code: keep the pairs that their parities don't rule out."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            one, other = (np.frombuffer(b"".join(batch.column(f"parities_{end}").to_pylist()), np.uint64).reshape(len(batch), -1) for end in ("a", "b"))
+            size = batch.column("n_shingles_a").to_numpy() + batch.column("n_shingles_b").to_numpy()
+            yield batch.select(["a", "b"]).filter(pa.array(_may_be_similar(percent, size, one, other)))
+
+    return run
+
+
 def _confirm(width: int, percent: int):
     """Task code: keep the pairs whose whole shingle sets are similar enough."""
 
@@ -310,41 +334,52 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 75,
     Texts without words are linked with nothing and kept.  A row without an id
     takes the component's smallest id, or null if no linked row has one; it is kept only in the latter case.
 
-    Only links that can join two groups are confirmed: first a few for each
-    text, then all candidates between the groups that the first links have made, those of crowded regions included.
+    Only links that can join two groups are confirmed: first a few for each text, then all neighbours in different groups, and at last
+    the pairs of crowded regions that are still apart.
     """
-    described = cut_lineage(describe_texts(docs, doc_id, text, width))
+    described = stored(describe_texts(docs, doc_id, text, width))
     worded = described.filter("node IS NOT NULL")
-    nodes = cut_lineage(worded.groupBy("node").agg(
-        F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "content")).alias("first"), F.first("sketch").alias("sketch"), F.first("trees").alias("trees")))
+    nodes = stored(worded.groupBy("node").agg(
+        F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "content")).alias("first"), *(F.first(c).alias(c) for c in ("n_shingles", "sketch", "trees", "parities"))))
     source = docs.select(F.struct(F.col(doc_id).isNull().alias("unnamed"), F.col(doc_id).alias("id"), F.xxhash64(text).alias("content")).alias("first"), F.col(text).alias("text"))
 
     def texts_of(wanted: DataFrame) -> DataFrame:
         wanted = wanted.join(nodes.select("node", "first"), "node")
-        return cut_lineage(source.join(wanted, source["first"].eqNullSafe(wanted["first"])).groupBy("node").agg(F.first("text").alias("text")))
+        return stored(source.join(wanted, source["first"].eqNullSafe(wanted["first"])).groupBy("node").agg(F.first("text").alias("text")))
+
+    def grouped(groups: DataFrame) -> DataFrame:
+        return nodes.join(groups, "node", "left").select("node", "n_shingles", "sketch", "parities", F.xxhash64(F.coalesce("component", "node")).alias("group"))
 
     def confirmed(pairs: DataFrame) -> DataFrame:
-        return cut_lineage(confirm_pairs(pairs, texts_of(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()), width, percent))
+        return stored(confirm_pairs(pairs, texts_of(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()), width, percent))
 
     pairs, crowded = candidate_pairs(nodes)
     ends = pairs.select(F.explode(F.array("a", "b")).alias("end"), "*")
     orders = [F.col("bits").cast("long"), F.xxhash64("a", "b"), F.xxhash64("b", "a")]
     chosen = ends.groupBy("end").agg(F.array(*[F.min(F.struct(o.alias("order"), "a", "b")) for o in orders]).alias("best"))
-    first = cut_lineage(chosen.select(F.explode("best").alias("pair")).select("pair.a", "pair.b").distinct())
+    first = stored(chosen.select(F.explode("best").alias("pair")).select("pair.a", "pair.b").distinct())
     links = confirmed(first)
     groups = connected_components(links)
 
-    grouped = nodes.join(groups, "node", "left").select("node", "sketch", F.xxhash64(F.coalesce("component", "node")).alias("group"))
-    side = lambda end: grouped.select(F.col("node").alias(end), F.col("group").alias(f"group_{end}"))
-    apart = pairs.join(side("a"), "a").join(side("b"), "b").filter("group_a <> group_b").select("a", "b")
-    apart = apart.union(pairs_by_rare_shingles(texts_of(crowded).join(grouped, "node"), width, percent)).distinct()
-    more = confirmed(cut_lineage(apart.join(first, ["a", "b"], "left_anti")))
-    if not more.isEmpty():
-        groups = connected_components(links.union(more))
+    def apart(found: DataFrame) -> DataFrame:
+        known = grouped(groups)
+        for end in ("a", "b"):
+            known_end = known.select(F.col("node").alias(end), *(F.col(c).alias(f"{c}_{end}") for c in ("group", "n_shingles", "parities")))
+            found = found.join(known_end, end)
+        return found.filter("group_a <> group_b").mapInArrow(_plausible(percent), "a binary, b binary").join(tried, ["a", "b"], "left_anti")
+
+    tried = first
+    for source_of_pairs in (lambda: pairs, lambda: pairs_by_rare_shingles(texts_of(crowded).join(grouped(groups), "node"), width, percent)):
+        more = stored(apart(source_of_pairs()))
+        found = confirmed(more)
+        tried = tried.union(more)
+        if not found.isEmpty():
+            links = links.union(found)
+            groups = connected_components(links)
 
     members = nodes.select("node", "first").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = members.groupBy("component").agg(F.min("first").alias("least"))
-    found = cut_lineage(members.join(least, "component").select("node", "least"))
+    found = stored(members.join(least, "component").select("node", "least"))
     alone = F.col("node").isNull()
     return described.join(found, "node", "left").select(
         "id", "content", "n_shingles",
@@ -356,8 +391,9 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 75,
 def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
     """One row of each group of near-duplicates, with the input's columns; texts without words all stay."""
     groups = near_duplicate_groups(docs, doc_id=doc_id, text=text, **options)
-    kept = groups.filter("kept AND content <=> component_content").groupBy("id", "content").agg(F.min("n_shingles").alias("n_shingles"))
+    kept = groups.filter("n_shingles > 0 AND kept AND content <=> component_content").select("id", "content").distinct()
     rows = docs.select(F.struct("*").alias("row"), F.col(doc_id).alias("row_id"), F.xxhash64(text).alias("row_content"))
     same = F.col("row_id").eqNullSafe(F.col("id")) & F.col("row_content").eqNullSafe(F.col("content"))
-    joined = rows.join(kept, same).groupBy("row_id", "row_content").agg(F.first("row").alias("row"))
-    return joined.select("row.*")
+    worded = rows.join(kept, same).groupBy("row_id", "row_content").agg(F.first("row").alias("row"))
+    wordless = docs.filter(F.coalesce(F.regexp_like(text, F.lit(r"\A[\x20\x09-\x0D]*\z")), F.lit(True)))
+    return worded.select("row.*").unionByName(wordless)

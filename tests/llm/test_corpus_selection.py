@@ -95,6 +95,12 @@ def test_one_row_of_each_near_duplicate_group_stays(docs):
     assert {r.component_id for r in left} == {r.component_id for r in groups.values()}
 
 
+def test_all_rows_without_words_stay(spark):
+    rows = [(None, "", "s", "r", 1), (None, None, "s", "r", 2), (5, " \t", "s", "r", 3), (5, " \t", "s", "r", 3), (6, "a b", "s", "r", 4), (6, "a b", "s", "r", 4), (7, "A b", "s", "r", 4)]
+    assert sorted(map(str, drop_near_duplicates(spark.createDataFrame(rows, SCHEMA)).select("doc_id", "text").collect())) == sorted(
+        ["Row(doc_id=None, text='')", "Row(doc_id=None, text=None)", *["Row(doc_id=5, text=' \\t')"] * 2, "Row(doc_id=6, text='a b')"])
+
+
 def test_differencing_balances_better_than_dealing_in_order():
     rng = random.Random(1)
     sizes = [int(rng.paretovariate(1.2) * 100) for _ in range(500)]
