@@ -24,17 +24,17 @@ import numpy as np
 import pyarrow as pa
 import sentencepiece
 import tiktoken
-import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from farebox.llm.packing import pack, unpack
 from farebox.session import cut_lineage
 
 #: Text bytes of a block, pairs of a frame, and pairs that are merged at once.
-BLOCK_BYTES, FRAME, MERGED = 8 << 20, 1 << 15, 1 << 21
+BLOCK_BYTES, FRAME, MERGED = 2 << 20, 1 << 15, 1 << 21
 #: Where byte-level vocabularies of this family cut a text before they merge bytes.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A pair is one number: its part, then the first and the second token.
@@ -120,16 +120,6 @@ def _taken(values: pa.Array, at: np.ndarray) -> tuple[memoryview, np.ndarray]:
     return memoryview(data or b"").cast("B"), np.frombuffer(offsets, np.int64, len(at) + 1) if len(at) else np.zeros(1, np.int64)
 
 
-def _pack(values: np.ndarray) -> bytes:
-    """Compressed numbers; equal bytes of neighbours lie together."""
-    return zstandard.ZstdCompressor(level=1).compress(np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T).tobytes())
-
-
-def _unpack(data: bytes, kind: type) -> np.ndarray:
-    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8)
-    return np.ascontiguousarray(planes.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
-
-
 def _blocks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Slices of a batch with about ``BLOCK_BYTES`` of text, or one longer text."""
     size = np.cumsum([len(t.as_py() or "") for t in batch.column("text")])
@@ -156,9 +146,9 @@ def _write_runs(files, parts: int, digest: bool, schema: pa.Schema):
             frames, bounds = [], np.searchsorted(distinct, np.arange(parts + 1, dtype=np.uint64) << _PART)
             for part in np.flatnonzero(np.diff(bounds)):
                 cuts = [*range(bounds[part], bounds[part + 1], FRAME), bounds[part + 1]]
-                frames.append({"part": part, "frames": [{"pairs": _pack(distinct[i:j]), "texts": _pack(texts[i:j])} for i, j in zip(cuts[:-1], cuts[1:], strict=True)]})
+                frames.append({"part": part, "frames": [{"pairs": pack(distinct[i:j]), "texts": pack(texts[i:j])} for i, j in zip(cuts[:-1], cuts[1:], strict=True)]})
             docs = pa.StructArray.from_arrays([block.column("row"), *(pa.array(c, pa.int64()) for c in counts), pa.array(groups, schema.field("docs").type.value_type.field("groups").type)], fields=list(schema.field("docs").type.value_type))
-            held = {"owners": _pack(np.bincount(owner, minlength=len(block)).astype(np.uint32)), "pairs": _pack(np.diff(pair, prepend=0).astype(np.int32)), "times": _pack(times.astype(np.uint32))}
+            held = {"owners": pack(np.bincount(owner, minlength=len(block)).astype(np.uint32)), "pairs": pack(np.diff(pair, prepend=0).astype(np.int32)), "times": pack(times.astype(np.uint32))}
             yield pa.RecordBatch.from_arrays([
                 pa.array([number], pa.int64()), pa.ListArray.from_arrays(pa.array([0, len(block)], pa.int32()), docs),
                 pa.array([held], schema.field("held").type), pa.array([frames], schema.field("runs").type)], schema=schema)
@@ -182,7 +172,7 @@ def merged_counts(runs: list[list[dict]]) -> list[list[bytes]]:
         while heap and held < limit:
             i = heap[0][1]
             if frame := next(waiting[i], None):
-                pairs, texts = _unpack(frame["pairs"], np.uint64), _unpack(frame["texts"], np.uint32)
+                pairs, texts = unpack(frame["pairs"], np.uint64), unpack(frame["texts"], np.uint32)
                 loaded[i] = np.concatenate([loaded[i][0], pairs]), np.concatenate([loaded[i][1], texts])
                 held += len(pairs)
                 heapq.heapreplace(heap, (int(pairs[-1] >> _FIRST), i))
@@ -202,7 +192,7 @@ def merged_counts(runs: list[list[dict]]) -> list[list[bytes]]:
         seen = np.split((counts * np.uint64(2) + (counts == highest))[at], np.cumsum(whole)[:-1])
         for i, values in enumerate(seen):
             if len(values):
-                found[i].append(_pack(values))
+                found[i].append(pack(values))
                 loaded[i] = loaded[i][0][whole[i]:], loaded[i][1][whole[i]:]
         held -= total
     return found
@@ -232,9 +222,9 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for i in range(len(batch)):
             docs, held = batch.column("docs").slice(i, 1).flatten(), batch.column("held")[i].as_py()
-            seen = [_unpack(c, np.uint64) for run in sorted(batch.column("seen")[i].as_py() or [], key=lambda r: r["part"]) for c in run["counts"]]
+            seen = [unpack(c, np.uint64) for run in sorted(batch.column("seen")[i].as_py() or [], key=lambda r: r["part"]) for c in run["counts"]]
             seen = np.concatenate(seen or [np.zeros(0, np.uint64)]).astype(np.int64)
-            owners, pairs, times = _unpack(held["owners"], np.uint32), np.cumsum(_unpack(held["pairs"], np.int32)), _unpack(held["times"], np.uint32)
+            owners, pairs, times = unpack(held["owners"], np.uint32), np.cumsum(unpack(held["pairs"], np.int32)), unpack(held["times"], np.uint32)
             stops = np.cumsum(owners, dtype=np.int64)
             sums = [np.diff(np.append(0, np.cumsum(times * v[pairs]))[stops], prepend=0) for v in (seen & 1, seen >> 1)] if len(stops) else [[], []]
             yield pa.RecordBatch.from_arrays([*docs.flatten(), *(pa.array(s, pa.int64()) for s in sums)], [*(f.name for f in docs.type), "n_best", "count_sum"])

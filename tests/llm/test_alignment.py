@@ -78,14 +78,14 @@ def test_runs_merge_alike_however_little_is_held(monkeypatch):
     rng = random.Random(1)
     held = [sorted({(rng.randrange(5) << 24) | rng.randrange(300) for _ in range(rng.randrange(400))}) for _ in range(9)]
     np = module.np
-    pack = lambda pairs: [{"pairs": module._pack(np.array(pairs[i : i + 20], np.uint64)), "texts": module._pack(np.full(len(pairs[i : i + 20]), 2, np.uint32))} for i in range(0, len(pairs), 20)]
+    pack = lambda pairs: [{"pairs": module.pack(np.array(pairs[i : i + 20], np.uint64)), "texts": module.pack(np.full(len(pairs[i : i + 20]), 2, np.uint32))} for i in range(0, len(pairs), 20)]
     total = Counter(p for pairs in held for p in pairs)
     best = {a: max(n for p, n in total.items() if p >> 24 == a) for a in range(5)}
     for most in (1, 100, 1 << 20):
         monkeypatch.setattr(module, "MERGED", most)
         found = merged_counts([pack(p) for p in held])
         for pairs, frames in zip(held, found, strict=True):
-            assert [v for f in frames for v in module._unpack(f, np.uint64).tolist()] == [4 * total[p] + (total[p] == best[p >> 24]) for p in pairs]
+            assert [v for f in frames for v in module.unpack(f, np.uint64).tolist()] == [4 * total[p] + (total[p] == best[p >> 24]) for p in pairs]
 
 
 def test_no_documents(spark, files):
