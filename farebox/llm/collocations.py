@@ -19,10 +19,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from farebox.llm.packing import pack, unpack
 from farebox.llm.words import mixed, utf8_texts
 
 #: Words of the longest phrase, text bytes of a block, and the bits of a fingerprint that number its place in the bit table.
 LONGEST, BLOCK_BYTES, TABLE_BITS = 4, 4 << 20, 27
+#: Bits of a fingerprint that are shuffled (fewer compress better, and the last pass sorts out what collides), and distinct phrases that a task holds.
+SHORT_BITS, MOST_HELD = 48, 3 << 20
 #: Punctuation and line ends separate pieces, a blank or tab separates words, and A-Z become small.
 _FOLD = bytes(10 if c in b".,;:!?\n\x0b\x0c\r" else 32 if c == 9 else c + 32 if 65 <= c <= 90 else c for c in range(256))
 _BASES = np.array([0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93], np.uint64)
@@ -101,16 +104,60 @@ def _frequent_places(block: Block, size: int, table: np.ndarray | None, known: i
     return at, block.fingerprints(at, size)
 
 
-def _count(table, known: int, sizes: list[int]):
-    """Task code: how often each phrase occurs in a block."""
+def _summed(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct numbers of several lists, in order, with the sums of their counts."""
+    distinct, at = np.unique(np.concatenate([n for n, _ in held]), return_inverse=True)
+    total = np.zeros(len(distinct), np.int64)
+    np.add.at(total, at, np.concatenate([t for _, t in held]))
+    return distinct, total
+
+
+def _count(table, known: int, sizes: list[int], parts: int):
+    """Task code: how often each phrase occurs in the task's texts, as packed runs of short fingerprints for each part of their range."""
+
+    def packed(held: list) -> pa.RecordBatch:
+        numbers, times = _summed(held)
+        bounds = np.searchsorted(numbers, [(p << SHORT_BITS) // parts for p in range(parts + 1)])
+        rows = [(p, pack(np.diff(numbers[i:j], prepend=np.uint64(0))), pack(times[i:j])) for p, (i, j) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)) if i < j]
+        part, numbers, times = zip(*rows, strict=True) if rows else ((), (), ())
+        return pa.RecordBatch.from_arrays([pa.array(part, pa.int32()), pa.array(numbers, pa.binary()), pa.array(times, pa.binary())], ["part", "numbers", "times"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        polynomials = Polynomials(int(_BASES[0]))
+        polynomials, held, size = Polynomials(int(_BASES[0])), [], 0
         for lang, texts in _blocks(batches):
             block = Block(texts, xxh3_64_intdigest(lang), polynomials)
             found = np.concatenate([_frequent_places(block, s, table and table.value, known)[1] for s in sizes])
-            fingerprints, times = np.unique(found, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(fingerprints.view(np.int64)), pa.array(times)], ["fingerprint", "times"])
+            held.append(np.unique(found >> np.uint64(64 - SHORT_BITS), return_counts=True))
+            size += len(held[-1][0])
+            if size > MOST_HELD:
+                yield packed(held)
+                held, size = [], 0
+        if held:
+            yield packed(held)
+
+    return run
+
+
+def _frequent(least: int):
+    """Task code over runs sorted by part: the places in the bit table of phrases that occur often enough."""
+
+    def slots(held: list) -> pa.RecordBatch:
+        numbers, times = _summed(held)
+        return pa.RecordBatch.from_arrays([pa.array((numbers[times >= least] >> np.uint64(SHORT_BITS - TABLE_BITS)).astype(np.int64))], ["slot"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, held = None, []
+        for batch in batches:
+            for row in batch.to_pylist():
+                if row["part"] != part and held:
+                    yield slots(held)
+                    held = []
+                part = row["part"]
+                held.append((np.cumsum(unpack(row["numbers"], np.uint64)), unpack(row["times"], np.int64)))
+                if sum(len(n) for n, _ in held[1:]) > MOST_HELD:
+                    held = [_summed(held)]
+        if held:
+            yield slots(held)
 
     return run
 
@@ -148,13 +195,14 @@ def frequent_phrases(docs: DataFrame, least: int = 30, text: str = "text", lang:
     Phrases do not cross punctuation or line ends.  Overlapping occurrences count.  A null language is ``und``; null texts have no words.
     """
     context = docs.sparkSession.sparkContext
+    parts = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     source = docs.select(F.coalesce(F.col(lang), F.lit("und")).alias("lang"), F.col(text).alias("text"))
     bits = np.zeros(1 << TABLE_BITS - 3, np.uint8)
     table, known = None, 0
     for sizes in ([1], [2], [3, 4]):
-        counted = source.mapInArrow(_count(table, known, sizes), "fingerprint long, times long").groupBy("fingerprint").agg(F.sum("times").alias("times"))
-        slot = F.shiftrightunsigned("fingerprint", 64 - TABLE_BITS) + 1  # the bitmap functions count from 1
-        maps = counted.filter(F.col("times") >= least).groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+        runs = source.mapInArrow(_count(table, known, sizes, parts), "part int, numbers binary, times binary").repartition("part").sortWithinPartitions("part")
+        slot = F.col("slot") + 1  # the bitmap functions count from 1
+        maps = runs.mapInArrow(_frequent(least), "slot long").groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
         for row in maps.toArrow().to_pylist():  # at most 2 ** TABLE_BITS bits
             bits.reshape(-1, 4096)[row["bucket"] - 1] |= np.frombuffer(row["bits"], np.uint8)
         table, known = context.broadcast(bits.copy()), sizes[0]
