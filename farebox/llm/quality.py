@@ -74,8 +74,7 @@ def fit_quality(trusted: np.ndarray, unlabelled: np.ndarray, bins: int = 24, ste
     over the best-scored regions of rows that the plain model has not seen is the estimate.  The final weights minimise the unbiased risk of
     good against bad texts, whose part for the bad ones is kept from falling below zero.
 
-    The score 0.5 lies just below the trusted texts.  If no more unlabelled texts fall below them than chance
-    brings about among good texts, nothing shows that there are bad ones, and every text scores 0.5 or more.
+    The score 0.5 lies where :func:`rejected_share` puts the limit.  If it finds no bad texts, every text scores 0.5 or more.
     """
     both = np.concatenate([trusted, unlabelled])
     edges = np.quantile(both, np.linspace(0, 1, bins + 1)[1:-1], axis=0).T
@@ -94,21 +93,41 @@ def fit_quality(trusted: np.ndarray, unlabelled: np.ndarray, bins: int = 24, ste
     above = lambda scores: 1 - np.searchsorted(scores, cuts) / len(scores)
     model.prior = prior = float(np.clip((above(any_) / above(good)).min(), 0.05, 1.0))
 
-    def gradient(w: np.ndarray) -> np.ndarray:
-        zp, zu = w[p].sum(1), w[u].sum(1)
-        bad_risk = np.logaddexp(0, zu).mean() - prior * np.logaddexp(0, zp).mean()
-        bad = spread(u, sigmoid(zu)) - prior * spread(p, sigmoid(zp))
-        return prior * spread(p, sigmoid(zp) - 1) + (bad if bad_risk >= 0 else -bad) + penalty * w
-
-    model.weights = _descend(gradient, size, steps)
-    least = model.weights[p].sum(1).min()
-    below = np.count_nonzero(model.weights[u].sum(1) < least)
-    if (len(u) / (len(u) + len(p))) ** below > 1e-3:
-        least = model.weights.reshape(len(edges), -1).min(axis=1).sum()
-    model.weights -= (least - 1e-6) / len(edges)
+    def weights(p: np.ndarray, u: np.ndarray) -> np.ndarray:
+        def gradient(w: np.ndarray) -> np.ndarray:
+            zp, zu = w[p].sum(1), w[u].sum(1)
+            bad_risk = np.logaddexp(0, zu).mean() - prior * np.logaddexp(0, zp).mean()
+            bad = spread(u, sigmoid(zu)) - prior * spread(p, sigmoid(zp))
+            return prior * spread(p, sigmoid(zp) - 1) + (bad if bad_risk >= 0 else -bad) + penalty * w
+
+        return _descend(gradient, size, steps)
+
+    model.weights = weights(p, u)
+    share = 0.0
+    if len(p) > 1 and len(u) > 1:
+        trial = weights(p[::2], u[::2])
+        share = rejected_share(trial[p[1::2]].sum(1), trial[u[1::2]].sum(1), prior)
+    scores = np.sort(model.weights[u].sum(1))
+    rejected = int(share * len(u))
+    least = (scores[rejected - 1] + scores[min(rejected, len(u) - 1)]) / 2 if rejected else model.weights.reshape(len(edges), -1).min(axis=1).sum() - 1e-6
+    model.weights -= least / len(edges)
     return model
 
 
+def rejected_share(trusted: np.ndarray, unlabelled: np.ndarray, prior: float, cost: float = 3.0) -> float:
+    """The share of unlabelled texts to reject, from scores of texts that the fit has not seen.
+
+    Below the limit chosen, rejected bad texts outweigh rejected good ones ``cost`` times by most.  The trusted texts tell how many good ones
+    fall below a limit.  One more than was seen is assumed there, so a few trusted texts reject little, and very few nothing.
+    A wrong label among the trusted counts as one good text lost and cannot set the limit alone.
+    """
+    limits = np.sort(unlabelled)
+    below = np.arange(1, len(limits) + 1) / len(limits)
+    good = (np.searchsorted(np.sort(trusted), limits, "right") + 1) / (len(trusted) + 1)
+    gain = below - (1 + cost) * prior * good
+    return float(below[gain.argmax()]) if gain.max() > 0 else 0.0
+
+
 def sample_rows(rows: DataFrame, most: int, key: str) -> DataFrame:
     """About ``most`` rows, chosen by the hashes of their keys, so that reruns agree."""
     share = most / max(1, rows.count())

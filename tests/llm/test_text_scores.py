@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from farebox.llm import jobs
 from farebox.llm.personal_data import personal_data
-from farebox.llm.quality import score_quality, train_quality
+from farebox.llm.quality import rejected_share, score_quality, train_quality
 from farebox.llm.rules import apply_rules
 from farebox.llm.toxicity import fit_toxicity, score_toxicity, train_toxicity
 from farebox.llm.warc import read_archives, write_archives
@@ -180,3 +180,14 @@ def test_a_lost_segment_is_noticed(spark, tmp_path):
     records.coalesce(1).select(F.concat(F.lit("WARC/1.1\r\n"), "value")).write.option("lineSep", "\r\n\r\n").option("compression", "gzip").text(f"{tmp_path}/b")
     row = read_archives(spark, f"{tmp_path}/b").first()
     assert (row.page_id, row.payload, row.payload_digest) == (1, None, None)
+
+
+def test_the_quality_limit_withstands_wrong_and_few_labels():
+    rng = np.random.default_rng(7)
+    good, bad = (lambda n: rng.normal(4, 1, n)), (lambda n: rng.normal(-4, 1, n))
+    corpus = np.concatenate([good(8500), bad(1500)])
+    for wrong in (0, 20, 60):  # of 2,000 trusted texts
+        assert abs(rejected_share(np.concatenate([good(2000 - wrong), bad(wrong)]), corpus, 0.85) - 0.15) < 0.01
+    assert abs(rejected_share(good(100), corpus, 0.85) - 0.15) < 0.03
+    assert rejected_share(good(4), corpus, 0.85) == 0
+    assert rejected_share(good(2000), good(10_000), 1.0) == 0
