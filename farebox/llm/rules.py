@@ -1,11 +1,12 @@
 """Quality rules: counts that mark bad texts, and the divergence of a text from its language.
 
 Two histograms describe a text: its kinds of characters and its common
-words.  The references are the same histograms summed over all texts of
-each language: of characters for every language that the texts name, of words for those with a list of common words.
+words.  The references are the same histograms summed over the sound texts of
+each language: of characters for every language with enough of them, of words for those with a list of common words.
+Sound texts pass the counts and consist of letters for the most part, so junk cannot vouch for itself, whatever language it claims.
 A text is compared with them by the Jensen-Shannon
-distance; the nearest language counts, so a label of another language with references does no harm.
-A text whose own language has no reference is not judged by it.
+distance; the nearest language counts, so a wrong label, or none, does no harm.
+Common words say nothing about a text whose own language has no list of them.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farebox.llm.words import map_texts, shingle_hashes, utf8_texts, word_hashes
@@ -22,6 +23,8 @@ from farebox.session import cut_lineage
 
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 8
+#: Sound texts that a language needs to have a reference.
+LEAST_TEXTS = 5
 
 #: Common words of each language with a reference for words.
 COMMON_WORDS = {
@@ -80,11 +83,18 @@ def _distances(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:
         return np.sqrt(np.maximum(0.0, (part(p) + part(q)) / 2))
 
 
+def base_failed() -> Column:
+    """Whether a text is too short, or repeats itself too much, to be judged any further."""
+    return (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+
+
 def language_references(measured: DataFrame) -> tuple[dict[str, np.ndarray], dict[str, np.ndarray]]:
     """Both histograms as shares by language: of characters for all that the texts have, of words for those in ``COMMON_WORDS``."""
     n_words = len(_WORD_BINS) + 1
     sums = [F.sum(F.col(c)[i]).alias(f"{c}_{i}") for c, n in (("kinds", N_KINDS), ("common", n_words)) for i in range(n)]
-    rows = measured.filter("lang IS NOT NULL").groupBy("lang").agg(*sums).orderBy("lang").collect()
+    letters = F.col("kinds")[0] + F.col("kinds")[1] + F.col("kinds")[N_KINDS - 1]
+    sound = ~base_failed() & (2 * letters > F.aggregate("kinds", F.lit(0), lambda a, b: a + b)) & F.col("lang").isNotNull()
+    rows = measured.filter(sound).groupBy("lang").agg(*sums, F.count(F.lit(1)).alias("texts")).filter(F.col("texts") >= LEAST_TEXTS).drop("texts").orderBy("lang").collect()
     table = np.array([r[1:] for r in rows], float).reshape(len(rows), N_KINDS + n_words)
     share = lambda x: x / np.maximum(1, x.sum(axis=1, keepdims=True))
     kinds, common = (dict(zip((r["lang"] for r in rows), share(part), strict=True)) for part in (table[:, :N_KINDS], table[:, N_KINDS:]))
@@ -99,7 +109,8 @@ def apply_rules(docs: DataFrame, kinds_limit: float = 0.28, common_limit: float
     than 30 % of words in repeated windows.  A text is kept if it passes that and neither histogram
     is farther from every language than its limit.  Histograms of short texts say little:
     they are not judged below ``least_chars`` characters or ``least_words`` words.  Null texts have no words and fail.
-    A distance is null, and not judged, where the text's language is null or has no reference for it.
+    The distance of characters is to the nearest language of all.  That of words is null, and not judged, where the text's language is null
+    or has no reference for it.
     """
     columns = docs.columns if carry is None else carry
     keyed = docs.select(F.struct(*columns).alias("row"), F.col(lang).alias("lang"), F.col(text).alias("text"))
@@ -116,14 +127,13 @@ def apply_rules(docs: DataFrame, kinds_limit: float = 0.28, common_limit: float
                 counts = batch.column(column).flatten().to_numpy().reshape(n, -1) if n else None
                 for reference in references.values() if n else ():
                     np.minimum(least, _distances(counts, reference), out=least)
-                nearest.append(pa.array(least, pa.float64(), mask=np.array([x not in references for x in langs], bool)))
+                nearest.append(pa.array(least, pa.float64(), mask=np.array([x not in references if column == "common" else not references for x in langs], bool)))
             kept = [batch.column(i) for i, name in enumerate(batch.schema.names) if name not in ("lang", "kinds", "common")]
             yield pa.RecordBatch.from_arrays(kept + nearest, names)
 
     plain = measured.drop("lang", "kinds", "common")
     names = [*plain.columns, "kinds_distance", "common_distance"]
     schema = plain.schema.add("kinds_distance", "double").add("common_distance", "double")
-    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     odd = (F.col("word_chars") >= least_chars) & F.coalesce(F.col("kinds_distance") > kinds_limit, F.lit(False))
     odd |= (F.col("n_words") >= least_words) & F.coalesce(F.col("common_distance") > common_limit, F.lit(False))
-    return measured.mapInArrow(judge, schema).withColumns({"base_failed": failed, "kept": ~failed & ~odd})
+    return measured.mapInArrow(judge, schema).withColumns({"base_failed": base_failed(), "kept": ~base_failed() & ~odd})

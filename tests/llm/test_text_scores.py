@@ -77,6 +77,16 @@ def luhn(digits):
     return sum(int(d) if i % 2 == 0 else sum(map(int, str(2 * int(d)))) for i, d in enumerate(digits[::-1])) % 10 == 0
 
 
+def test_junk_does_not_vouch_for_itself(spark):
+    rng = random.Random(9)
+    words = "the of and to in is that it was for on are with as at be this by not from letter garden window morning river".split()
+    prose = [("en", " ".join(rng.choices(words, k=150))) for _ in range(30)]
+    junk = lambda n: " ".join("".join(rng.choices("#*$%&|<>", k=6)) for _ in range(n))
+    rows = [*prose, *(("und", junk(150)) for _ in range(20)), (None, junk(150)), ("en", junk(60)), (None, prose[0][1])]
+    kept = {(r.row.lang, r.row.text): r.kept for r in apply_rules(spark.createDataFrame(rows, "lang string, text string")).collect()}
+    assert all(kept[row] == (row[1][0] not in "#*$%&|<>") for row in rows)
+
+
 def test_base_spans_equal_patterns_over_whole_texts(odd):
     digits = lambda s: re.sub("[^0-9]", "", s)
     rules = {
