@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from farebox.ml.features import encoding_stages, level
 from farebox.schemas import CATEGORY_FEATURES, LABEL, NUMERIC_FEATURES
+from farebox.session import stored
 
 PREDICTION = f"predicted_{LABEL}"
 
@@ -187,14 +188,12 @@ def regression_metrics(scored: DataFrame, label: str = LABEL, prediction: str =
 def grouped_regression_metrics(scored: DataFrame, group: str, label: str = LABEL, prediction: str = PREDICTION) -> DataFrame:
     """:func:`regression_metrics` per value of ``group`` (a null group is its own).
 
-    The per-group label means are one small row per group, broadcast back
-    for the second pass, so a group holding most rows is still summed task
+    The per-group label means are one small row per group, stored with their
+    real size for the second pass, so a group holding most rows is still summed task
     by task.
     """
-    from farebox.operators.relational import broadcast_if_small
-
     rows = scored.where(F.col(label).isNotNull())
-    means = broadcast_if_small(rows.groupBy(group).agg(F.avg(label).alias("_mean_y")))
+    means = stored(rows.groupBy(group).agg(F.avg(label).alias("_mean_y")))
     y, p, m = F.col(label), F.col(prediction), F.col("_mean_y")
     return rows.join(means, rows[group].eqNullSafe(means[group])).drop(means[group]).groupBy(group).agg(
         F.count(F.lit(1)).alias("rows"),

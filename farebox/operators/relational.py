@@ -10,24 +10,11 @@ from pyspark.sql import functions as F
 
 from farebox.functions.columns import concat_label, to_day
 
-# Dimension tables smaller than this many rows are broadcast to every task;
-# larger ones are joined by shuffle so that the broadcast never outgrows memory.
-BROADCAST_ROW_LIMIT = 200_000
-
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking that it is small.
-
-    The check is one count over the (small) dimension; a dimension that grows
-    past ``max_rows`` is left to the planner, which then shuffles both sides.
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def project(df: DataFrame, *cols) -> DataFrame:
     """Column list with ``*`` and aliases, as a SELECT list."""
     return df.select(*cols)

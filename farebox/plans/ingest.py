@@ -1,6 +1,6 @@
 """Loading trip files into catalog tables: parse, quarantine, replace then append, audit, reconcile.
 
-A load reads the file's lines once per output (rows, quarantine, audit).
+A load judges the file's lines once; rows, quarantine and audit read the result.
 Rows go to the target table in one distributed append: every task writes
 its own slice, the Spark form of chunk-by-chunk inserts.  The first write
 replaces the table with an empty one of the right columns, so a rerun
@@ -20,7 +20,7 @@ from farebox.operators.summaries import reconcile_load, zero_value_audit
 from farebox.plans.raw_files import DEFAULT_FILE, colour_lines, file_lines
 from farebox.plans.reports import dropoff_zone_report, zones_table
 from farebox.session import new_run_dir
-from farebox.sources.csv_lines import data_lines, parse_trip_lines
+from farebox.sources.csv_lines import data_lines, parse_trip_lines, parsed_once
 from farebox.sources.tables import table_scan
 from farebox.sources.text_files import csv_scan
 
@@ -49,14 +49,11 @@ def load_lines(lines: DataFrame, target: str, quarantine: str, keep: tuple[str,
 
     ``clean`` optionally transforms the parsed rows before they are written.
     """
-    parsed = parse_trip_lines(lines, keep=keep, cache=True)
-    try:
+    with parsed_once(lines, keep=keep) as parsed:
         rows = parsed.rows if clean is None else clean(parsed.rows)
         replace_table(rows, target)
         append_table(rows, target)
         ctas(parsed.malformed, quarantine)
-    finally:
-        parsed.release()
     return LoadResult(target, quarantine)
 
 
@@ -93,15 +90,12 @@ def reconcile_row_counts(spark: SparkSession, tables_dir: str, file: str = DEFAU
 def load_trips_without_zero_passengers(spark: SparkSession, tables_dir: str, file: str = DEFAULT_FILE) -> DataFrame:
     """Load a file without zero-passenger trips (unknown counts kept) and audit zeros before and after."""
     ensure_namespace(spark)
-    audits = {}
 
     def clean(rows: DataFrame) -> DataFrame:
-        audits["audit"] = zero_value_audit(rows, "passenger_count")
+        ctas(zero_value_audit(rows, "passenger_count"), f"{NAMESPACE}.{table_name_for(file)}_cleaned_zero_audit")
         return drop_zero_keep_null(rows, "passenger_count")
 
-    result = load_trip_file(spark, tables_dir, file, clean=clean, suffix="_cleaned")
-    ctas(audits["audit"], f"{result.table}_zero_audit")
-    return table_scan(spark, result.table)
+    return table_scan(spark, load_trip_file(spark, tables_dir, file, clean=clean, suffix="_cleaned").table)
 
 
 def csv_to_dropoff_report(spark: SparkSession, tables_dir: str, colour: str = "yellow") -> DataFrame:

@@ -19,8 +19,8 @@ from farebox.functions.columns import dataset_name
 from farebox.operators.layout import empty_partition, publish_month, replace_partitions, write_lake_months
 from farebox.plans.raw_files import raw_lines
 from farebox.schemas import YELLOW_CSV_SCHEMA, csv_schema
-from farebox.session import new_run_dir, read_table
-from farebox.sources.csv_lines import FILE, distinct_headers, header_lines, parse_trip_lines
+from farebox.session import kept, new_run_dir, read_table
+from farebox.sources.csv_lines import FILE, distinct_headers, header_lines, parsed_once
 
 DEFAULT_COLOUR = "yellow"
 DEFAULT_YEAR = 2024
@@ -58,25 +58,26 @@ def read_lake(spark: SparkSession, lake_root: str, schema: T.StructType = YELLOW
 def convert_lines_to_lake(lines: DataFrame, lake_root: str, quarantine_path: str, colour: str, year: int,
                           month: int) -> str:
     """One colour-month of raw lines into its lake folder; malformed lines to a quarantine."""
-    parsed = parse_trip_lines(lines, cache=True)
-    try:
+    with parsed_once(lines) as parsed:
         path = publish_month(parsed.rows, lake_root, colour, year, month)
         parsed.malformed.write.mode("overwrite").parquet(quarantine_path)
-    finally:
-        parsed.release()
     return path
 
 
 def convert_month_to_parquet(spark: SparkSession, tables_dir: str, colour: str = DEFAULT_COLOUR,
                              year: int = DEFAULT_YEAR, month: int = 1) -> DataFrame:
-    """Convert one colour-month file to gzip Parquet in the lake, keeping every well-formed row."""
+    """Convert one colour-month file to gzip Parquet in the lake, keeping every well-formed row.
+
+    A month without a file gives no rows and writes nothing.
+    """
     root = new_run_dir(spark, "lake")
     lines = raw_lines(spark, tables_dir).where(F.col(FILE) == file_name(colour, year, month))
     headers = distinct_headers(lines)
+    if not headers:
+        return spark.createDataFrame([], YELLOW_CSV_SCHEMA)
     path = convert_lines_to_lake(lines, f"{root}/lake", f"{root}/quarantine/{colour}-{year}-{month:02d}",
                                  colour, year, month)
-    schema = csv_schema(headers[0].split(",")) if headers else YELLOW_CSV_SCHEMA
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(csv_schema(headers[0].split(","))).parquet(path)
 
 
 def backfill_lines_to_lake(lines: DataFrame, lake_root: str, quarantine_root: str) -> None:
@@ -92,8 +93,7 @@ def backfill_lines_to_lake(lines: DataFrame, lake_root: str, quarantine_root: st
     for file, header in header_lines(lines).distinct().collect():  # one row per monthly file
         files.setdefault(header, []).append(file)
     for header in distinct_headers(lines):
-        parsed = parse_trip_lines(lines, keep=(FILE,), headers=[header], cache=True)
-        try:
+        with parsed_once(lines, keep=(FILE,), headers=[header]) as parsed:
             months = with_file_partitions(parsed.rows)
             write_lake_months(months, lake_root)
             replace_partitions(parsed.malformed, quarantine_root, (FILE,))
@@ -104,8 +104,6 @@ def backfill_lines_to_lake(lines: DataFrame, lake_root: str, quarantine_root: st
                     empty_partition(months, lake_root, {"colour": colour, "year": int(year), "month": int(month)})
                 if file not in rejected:
                     empty_partition(parsed.malformed, quarantine_root, {FILE: file})
-        finally:
-            parsed.release()
 
 
 def backfill_months_to_lake(spark: SparkSession, tables_dir: str, months=DEFAULT_MONTHS, year: int = DEFAULT_YEAR,
@@ -249,10 +247,11 @@ def run_backfills(requests: DataFrame, manifest: DataFrame, attempts: DataFrame,
     stale = stale_sources(manifest, attempts, as_of, ttl)
     decided = wanted.join(stale, "url", "left")
     to_fetch = decided.where(F.col("url").isNotNull() & F.col("stale")).select("url", "file_name").distinct()
-    fetched = fetch(to_fetch, landing).cache()
+    fetched = fetch(to_fetch, landing)
     arrived = [r["path"] for r in fetched.where(F.col("status") == "ok").select("path").collect()]
     if arrived:
-        backfill_lines_to_lake(read_text_lines(requests.sparkSession, *arrived), lake_root, quarantine_root)
+        with kept(read_text_lines(requests.sparkSession, *arrived)) as lines:
+            backfill_lines_to_lake(lines, lake_root, quarantine_root)
     action = (F.when(F.col("url").isNull(), F.lit("no_source"))
               .when(~F.col("stale"), F.lit("fresh_skipped"))
               .when(F.col("status") == "ok", F.lit("loaded"))

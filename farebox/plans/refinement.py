@@ -11,7 +11,7 @@ from farebox.operators.relational import drop_columns
 from farebox.plans.raw_files import colour_lines
 from farebox.schemas import TRIP_KEY
 from farebox.session import cut_lineage, new_run_dir, read_table
-from farebox.sources.csv_lines import parse_trip_lines
+from farebox.sources.csv_lines import parsed_once
 
 SERVICES = {"yellow": "tpep", "green": "lpep"}  # each service's prefix of its timestamp columns
 MONEY = ("fare_amount", "tip_amount", "total_amount")
@@ -148,12 +148,9 @@ FROM yellow_trips GROUP BY 1
 
 def convert_lines_without(lines: DataFrame, folder: str, positions: tuple[int, ...]) -> DataFrame:
     """Trip lines as gzip Parquet without the columns at ``positions``; malformed lines go to a quarantine, judged on all columns."""
-    parsed = parse_trip_lines(lines, cache=True)
-    try:
+    with parsed_once(lines) as parsed:
         parquet_sink(drop_columns(parsed.rows, *[parsed.rows.columns[p] for p in positions]), f"{folder}/trips")
         parsed.malformed.write.parquet(f"{folder}/quarantine")
-    finally:
-        parsed.release()
     return lines.sparkSession.read.parquet(f"{folder}/trips")
 
 

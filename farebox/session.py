@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+# For so long plain SQL may go on with a table's old file listing after files were added.
+LISTING_SECONDS = 60
+
 
 def build_session(master: str | None = None, app_name: str = "farebox", shuffle_partitions: int | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs rely on.
@@ -23,6 +28,7 @@ def build_session(master: str | None = None, app_name: str = "farebox", shuffle_
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.streaming.stateStore.providerClass",
                 "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+        .config("spark.sql.metadataCacheTTLSeconds", str(LISTING_SECONDS))
         .config("spark.ui.enabled", "false")
     )
     if shuffle_partitions:
@@ -78,6 +84,28 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def temporary_dir(spark: SparkSession, job: str) -> Iterator[str]:
+    """A fresh folder below the shared root that is removed when the block ends, also by an error."""
+    folder = new_run_dir(spark, job)
+    try:
+        yield folder
+    finally:
+        place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)
+
+
+@contextmanager
+def kept(df: DataFrame) -> Iterator[DataFrame]:
+    """``df`` written to the shared folder for the length of a block, for input that is costly to read again.
+
+    Nothing is held on the executors, so losing one costs no second reading of the source.
+    """
+    with temporary_dir(df.sparkSession, "kept") as folder:
+        df.write.parquet(folder)
+        yield df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Path of a named Parquet table inside a folder of tables."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"

@@ -19,14 +19,15 @@ runs inside whole-stage code generation; nothing is parsed in Python.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farebox.operators.relational import broadcast_if_small
 from farebox.schemas import csv_type
+from farebox.session import stored, temporary_dir
 
 FILE = "file_name"
 NUMBER = "line_number"
@@ -34,19 +35,10 @@ TEXT = "line"
 
 
 class ParsedLines(NamedTuple):
-    """Typed rows of well-formed lines and the quarantine of malformed ones.
-
-    With ``cache=True`` both come from one persisted parse; call
-    :meth:`release` once both have been written.
-    """
+    """Typed rows of well-formed lines and the quarantine of malformed ones."""
 
     rows: DataFrame
     malformed: DataFrame
-    cached: tuple = ()
-
-    def release(self) -> None:
-        for frame in self.cached:
-            frame.unpersist()
 
 
 def clean_text(c: Column | str = TEXT) -> Column:
@@ -71,10 +63,10 @@ def header_lines(lines: DataFrame) -> DataFrame:
 def data_lines(lines: DataFrame) -> DataFrame:
     """Non-blank lines after each file's header, with the header text attached.
 
-    The header table has one row per file; it is broadcast after a size
-    check, so attaching it never shuffles the lines.
+    The header table has one row per file.  It is stored first, so that the
+    planner knows its real size and need not shuffle the lines to attach it.
     """
-    headers = broadcast_if_small(header_lines(lines))
+    headers = stored(header_lines(lines))
     body = lines.where(F.col(NUMBER) != 0).withColumn("_text", clean_text()).where(~is_blank(F.col("_text")))
     return body.join(headers, FILE, "inner")
 
@@ -111,7 +103,7 @@ def _typed(raw: Column, spark_type: str) -> Column:
 
 def _parse_layout(body: DataFrame, header: str, type_of: Callable[[str], str], keep: tuple[str, ...],
                   overrides: Mapping[int, str] | None, value_type_of: Callable[[str], str] | None,
-                  cache: bool = False) -> tuple[DataFrame, DataFrame, DataFrame | None]:
+                  folder: str | None = None) -> tuple[DataFrame, DataFrame]:
     columns = header.split(",")
     types = [overrides.get(i, type_of(c)) if overrides else type_of(c) for i, c in enumerate(columns)]
     value_types = [value_type_of(c) for c in columns] if value_type_of else types
@@ -127,12 +119,13 @@ def _parse_layout(body: DataFrame, header: str, type_of: Callable[[str], str], k
         .when(~F.col("_text").rlike(line_pattern(types)) | out_of_range, F.lit("bad_value"))
     )
     part = part.withColumn("_reason", reason)
-    held = None
-    if cache:
-        # Judge and type every line once; rows and quarantine then read the kept result.
-        part = part.select(*[F.col(k) for k in dict.fromkeys((*keep, FILE, NUMBER, TEXT))], "_reason",
-                           *[_typed(r, t).alias(f"_v{i}") for i, (r, t) in enumerate(zip(raw, value_types))]).persist()
-        held = part
+    if folder:
+        # Only malformed lines are needed as text; values of the others are typed here.
+        good = F.col("_reason").isNull()
+        judged = part.select(*[F.col(k) for k in dict.fromkeys((*keep, FILE, NUMBER))], F.when(~good, F.col(TEXT)).alias(TEXT), "_reason",
+                             *[F.when(good, _typed(r, t)).alias(f"_v{i}") for i, (r, t) in enumerate(zip(raw, value_types))])
+        judged.write.parquet(folder)
+        part = judged.sparkSession.read.schema(judged.schema).parquet(folder)
         values = [F.col(f"_v{i}") for i in range(len(columns))]
     else:
         values = [_typed(r, t) for r, t in zip(raw, value_types)]
@@ -141,12 +134,12 @@ def _parse_layout(body: DataFrame, header: str, type_of: Callable[[str], str], k
         *[v.alias(c) for v, c in zip(values, columns)],
     )
     malformed = part.where(F.col("_reason").isNotNull()).select(FILE, NUMBER, F.col("_reason").alias("reason"), TEXT)
-    return rows, malformed, held
+    return rows, malformed
 
 
 def parse_trip_lines(lines: DataFrame, keep: tuple[str, ...] = (), type_of: Callable[[str], str] = csv_type,
                      overrides: Mapping[int, str] | None = None, headers: list[str] | None = None,
-                     value_type_of: Callable[[str], str] | None = None, cache: bool = False) -> ParsedLines:
+                     value_type_of: Callable[[str], str] | None = None, folder: str | None = None) -> ParsedLines:
     """Typed rows and quarantined lines of trip files given as lines.
 
     ``keep`` lists columns of ``lines`` to carry into the rows (for example
@@ -155,19 +148,32 @@ def parse_trip_lines(lines: DataFrame, keep: tuple[str, ...] = (), type_of: Call
     like ``007`` survives.  Files with different headers are parsed each by
     their own header and combined by column name.  ``value_type_of``, when
     given, types the values of well-formed lines differently from the types
-    used to judge them (each month's own inferred types, say).
+    used to judge them (each month's own inferred types, say).  With a
+    ``folder`` every line is judged once, now, and both results read what is
+    written there; see :func:`parsed_once`.
     """
     body = data_lines(lines)
     layouts = headers if headers is not None else distinct_headers(lines)
     if not layouts:
         empty = body.where(F.lit(False))
         return ParsedLines(empty.select(*keep), empty.select(FILE, NUMBER, F.lit(None).cast("string").alias("reason"), TEXT))
-    parts = [_parse_layout(body, h, type_of, keep, overrides, value_type_of, cache) for h in layouts]
-    rows, malformed, _ = parts[0]
-    for r, m, _ in parts[1:]:
+    parts = [_parse_layout(body, h, type_of, keep, overrides, value_type_of, folder and f"{folder}/{i}") for i, h in enumerate(layouts)]
+    rows, malformed = parts[0]
+    for r, m in parts[1:]:
         rows = rows.unionByName(r, allowMissingColumns=True)
         malformed = malformed.unionByName(m)
-    return ParsedLines(rows, malformed, tuple(p[2] for p in parts if p[2] is not None))
+    return ParsedLines(rows, malformed)
+
+
+@contextmanager
+def parsed_once(lines: DataFrame, **options) -> Iterator[ParsedLines]:
+    """:func:`parse_trip_lines` for loads that write both results: one copy of the judged lines serves both.
+
+    The copy lies in the shared folder, where lost executors don't matter, and
+    is removed at the end of the block.  Write every result before that.
+    """
+    with temporary_dir(lines.sparkSession, "judged") as folder:
+        yield parse_trip_lines(lines, folder=folder, **options)
 
 
 def text_fields(lines: DataFrame, header: str, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -13,9 +13,10 @@ def quote_name(name: str) -> str:
 def external_table(spark: SparkSession, name: str, pattern: str, fmt: str = "parquet") -> DataFrame:
     """Create or replace a named table over files matching ``pattern``; nothing is copied.
 
-    The table keeps only the path; every read lists the files again after a
-    refresh, so files added later appear.  Dropping the table never deletes
-    the files.
+    The table keeps only the path, so files added later appear: at once through
+    :func:`table_scan`, and to plain SQL when the session's file listing expires
+    (``spark.sql.metadataCacheTTLSeconds``, which ``build_session`` sets; without it SQL needs a
+    ``REFRESH TABLE``).  Dropping the table never deletes the files.
     """
     escaped = pattern.replace("'", "\\'")
     spark.sql(f"DROP TABLE IF EXISTS {quote_name(name)}")

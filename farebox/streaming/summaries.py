@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from farebox.operators.relational import broadcast_if_small
 from farebox.operators.summaries import daily_zone_summary
 
 
@@ -66,14 +65,14 @@ def orphan_zone_stream(trips: DataFrame, zones: DataFrame, key: str = "DOLocatio
 
     The lookup is static, so its null and emptiness cases are settled once
     before the stream starts; the stream itself is a stateless anti join
-    against the broadcast key set.
+    against the key set.
     """
     stats = zones.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col(zone_key).isNull()).alias("nulls")).first()
     if stats["nulls"] > 0:
         return trips.where(F.lit(False))
     if stats["n"] == 0:
         return trips
-    keys = broadcast_if_small(zones.select(F.col(zone_key).alias("_zone_key")).distinct())
+    keys = zones.select(F.col(zone_key).alias("_zone_key")).distinct()
     return trips.where(F.col(key).isNotNull()).join(keys, F.col(key) == F.col("_zone_key"), "left_anti")
 
 

@@ -24,6 +24,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.metadataCacheTTLSeconds", "1")
         .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
     )
     session = builder.getOrCreate()

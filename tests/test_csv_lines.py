@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import re
 
-from farebox.plans import raw_files
+from farebox.plans import lake, raw_files
 from farebox.schemas import csv_type
-from farebox.sources.csv_lines import parse_trip_lines
+from farebox.session import kept, new_run_dir
+from farebox.sources.csv_lines import parse_trip_lines, parsed_once
 from farebox.sources.inference import infer_types, mixed_type_audit
+from farebox.sources.text_files import read_text_lines
 from tests.conftest import duck
+from tests.test_streams import local, write_file
 
 HEADER = "VendorID,tpep_pickup_datetime,passenger_count,store_and_fwd_flag,PULocationID"
 
@@ -139,3 +143,20 @@ def test_parser_matches_brute_force_on_random_lines(spark):
     parsed = parse_trip_lines(lines)
     assert sorted(tuple(r) for r in parsed.malformed.collect()) == bad
     assert parsed.rows.count() == good
+
+
+def test_lines_kept_once_serve_every_later_step(spark):
+    folder = local(new_run_dir(spark, "kept"))
+    path = write_file(folder, "yellow_tripdata_2024-01.csv.gz", ["VendorID,total_amount", "1,2.5", "", "x,1", "2", "2,"])
+    with kept(read_text_lines(spark, f"file://{path}")) as lines:
+        with open(path, "wb"):  # nothing may read the emptied source again
+            pass
+        with parsed_once(lines, keep=("file_name",)) as parsed:
+            judged = parsed.rows.inputFiles()
+            assert sorted(tuple(r)[1:] for r in parsed.rows.collect()) == [(1, 2.5), (2, None)]
+            assert sorted((r["line_number"], r["reason"], r["line"]) for r in parsed.malformed.collect()) == [(3, "bad_value", "x,1"), (4, "field_count", "2")]
+    assert judged and not any(os.path.exists(f.removeprefix("file://")) for f in judged)
+
+
+def test_a_month_without_a_file_has_no_rows(spark, small):
+    assert lake.convert_month_to_parquet(spark, small, month=12).count() == 0

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from farebox.operators.indexing import with_row_index
 from farebox.operators.layout import append_table, create_namespace, replace_table
 from farebox.plans import lake, warehouse
 from farebox.session import new_run_dir
-from farebox.sources.tables import external_table
+from farebox.sources.tables import external_table, table_scan
 
 
 def test_replace_then_append_twice_keeps_duplicates(spark):
@@ -43,7 +45,11 @@ def test_external_table_sees_files_added_later(spark):
     table = external_table(spark, "ext_test", f"{folder}/*")
     assert table.count() == 3
     spark.range(5).write.parquet(f"{folder}/b")
-    assert external_table(spark, "ext_test", f"{folder}/*").count() == 8
+    assert table_scan(spark, "ext_test").count() == 8
+    spark.range(2).write.parquet(f"{folder}/c")
+    time.sleep(1.5)  # the test session's listings expire after a second
+    assert spark.sql("SELECT count(*) FROM ext_test").first()[0] == 10
+    spark.sql("DROP TABLE ext_test")
     assert os.path.exists(f"{folder}/a")
 
 
@@ -60,11 +66,12 @@ def test_layouts_agree_and_prune(spark, medium):
 def test_clustered_files_cover_narrow_zone_ranges(spark, medium):
     root = new_run_dir(spark, "clustered")
     table = warehouse.build_clustered(spark, warehouse.trips(spark, medium), f"{root}/t")
-    spans = (table.groupBy(F.col("_metadata.file_path")).agg((F.max("PULocationID") - F.min("PULocationID")).alias("span"),
-                                                             F.count(F.lit(1)).alias("n")))
-    assert spans.agg(F.sum("n")).first()[0] == warehouse.trips(spark, medium).count()
-    files_per_day = table.groupBy("pickup_date").agg(F.count_distinct(F.col("_metadata.file_path")).alias("files"))
-    assert files_per_day.agg(F.max("files")).first()[0] >= 1
+    assert table.count() == warehouse.trips(spark, medium).count()
+    place = F.struct(F.col("_metadata.file_path"), F.col("_metadata.row_index"))
+    before = F.lag("PULocationID").over(Window.partitionBy("pickup_date").orderBy(place))
+    steps = table.select("pickup_date", "PULocationID", before.alias("before")).where("before IS NOT NULL")
+    assert steps.where("PULocationID < before").count() == 0  # zones rise through a day's files, so the files' ranges don't overlap
+    assert steps.where("PULocationID > before").count() > 0
 
 
 def test_backfill_replaces_only_requested_months(spark, medium):
