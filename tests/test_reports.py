@@ -6,7 +6,8 @@ import os
 
 import pytest
 
-from farebox.plans import lake, refinement, reports, tip_model, warehouse
+from farebox.ml import history
+from farebox.plans import demand, lake, refinement, reports, tip_model, warehouse
 from tests.conftest import duck, normalise
 
 CASES = [
@@ -34,6 +35,9 @@ CASES = [
     (refinement.refine_trips_bronze_to_gold, refinement.REFINE_TRIPS_BRONZE_TO_GOLD_SQL),
     (refinement.apply_month_to_day_table, refinement.APPLY_MONTH_TO_DAY_TABLE_SQL),
     (refinement.route_travel_times, refinement.ROUTE_TRAVEL_TIMES_SQL),
+    (demand.forecast_zone_demand, demand.FORECAST_ZONE_DEMAND_SQL),
+    (demand.peak_trips_under_way, demand.PEAK_TRIPS_UNDER_WAY_SQL),
+    (history.build_zone_history_features, history.BUILD_ZONE_HISTORY_FEATURES_SQL),
     (tip_model.split_training_rows, tip_model.SPLIT_TRAINING_ROWS_SQL),
     (tip_model.build_tip_feature_table, tip_model.BUILD_TIP_FEATURE_TABLE_SQL),
     (tip_model.describe_model_features, tip_model.DESCRIBE_MODEL_FEATURES_SQL),
