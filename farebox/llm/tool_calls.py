@@ -7,35 +7,55 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from farebox.operators.indexing import with_row_index
-from farebox.session import cut_lineage
+from farebox.session import stored
 
 
 def call_depths(calls: DataFrame) -> DataFrame:
     """``conversation``, ``call_id`` and ``depth``: how many calls have to come before, one after another.
 
-    ``after`` names the call whose result a call uses.  Each round lets every call look
-    past the one that it points at, so a chain of n calls takes log n rounds.  Calls on or behind a
-    circle have a null depth.  A call that is not there is not waited for.
+    ``after`` names the calls whose results a call uses, one as text or several as an array.  A call comes after the longest chain
+    before it.  Calls on or behind a circle have a null depth.  A call that is not there is not waited for.
+
+    First every call that waits for one other looks past it, twice as far with each round, up to the call that begins its chain.  So a chain of n calls takes
+    log n rounds.  Then those that wait for several are placed, as soon as all of these are.  That takes a round for each
+    such call on the longest way.
     """
     key = ["conversation", "call_id"]
-    known = cut_lineage(calls.filter("call_id IS NOT NULL").groupBy(*key).agg(F.min("after").alias("after")))
-    nodes = known.join(known.select("conversation", F.col("call_id").alias("after"), F.lit(1).alias("hops")), ["conversation", "after"], "left")
-    nodes = cut_lineage(nodes.select(*key, F.when(F.col("hops") == 1, F.col("after")).alias("after"), F.coalesce("hops", F.lit(0)).cast("long").alias("hops")))
-    waiting, before = nodes.filter("after IS NOT NULL").count(), None
+    ids = stored(calls.filter("call_id IS NOT NULL").select(*key).distinct())
+    after = F.array("after") if isinstance(calls.schema["after"].dataType, T.StringType) else F.col("after")
+    named = calls.select(*key, F.explode(after).alias("after")).distinct()
+    links = stored(named.join(ids.withColumnRenamed("call_id", "after"), ["conversation", "after"], "left_semi"))
+    waits = links.groupBy(*key).agg(F.count(F.lit(1)).alias("n"), F.min("after").alias("after"))
+    # head: the call that a chain has been followed to; open: it may go on behind that.
+    one = F.coalesce(F.col("n") == 1, F.lit(False))
+    nodes = stored(ids.join(waits, key, "left").select(
+        *key, F.when(one, F.col("after")).otherwise(F.col("call_id")).alias("head"), one.cast("long").alias("hops"), one.alias("open"), F.col("n").isNull().alias("free")))
+    waiting, before = nodes.filter("open").count(), None
     while waiting and waiting != before:
-        further = nodes.select("conversation", F.col("call_id").alias("after"), F.col("after").alias("next"), F.col("hops").alias("more"))
-        nodes = nodes.join(further, ["conversation", "after"], "left")
-        nodes = cut_lineage(nodes.select(*key, F.col("next").alias("after"), (F.col("hops") + F.coalesce("more", F.lit(0))).alias("hops")))
-        waiting, before = nodes.filter("after IS NOT NULL").count(), waiting
-    return nodes.select(*key, F.when(F.col("after").isNull(), F.col("hops")).alias("depth"))
+        further = nodes.select("conversation", F.col("call_id").alias("head"), F.col("head").alias("next"), F.col("hops").alias("more"), F.col("open").alias("goes_on"))
+        nodes = stored(nodes.join(further, ["conversation", "head"], "left").select(
+            *key, F.coalesce("next", "head").alias("head"), (F.col("hops") + F.coalesce("more", F.lit(0))).alias("hops"), F.coalesce("goes_on", F.lit(False)).alias("open"), "free"))
+        waiting, before = nodes.filter("open").count(), waiting
+
+    free = nodes.filter("free").select("conversation", F.col("call_id").alias("head"), F.lit(0).cast("long").alias("depth"))
+    several = links.join(waits.filter("n > 1").select(*key), key, "left_semi").withColumnRenamed("call_id", "waiting")
+    several = stored(several.join(nodes.withColumnRenamed("call_id", "after"), ["conversation", "after"]).select("conversation", "waiting", "head", "hops", "open"))
+    placed, count, before = free, 0, None
+    while count != before and not several.isEmpty():
+        ready = several.join(placed, ["conversation", "head"], "left").groupBy("conversation", F.col("waiting").alias("head")).agg(
+            F.max(F.col("depth") + F.col("hops") + 1).alias("depth"), F.count_if(F.col("open") | F.col("depth").isNull()).alias("_missing"))
+        ready = stored(ready.filter("_missing = 0").drop("_missing"))
+        placed, count, before = free.unionByName(ready), ready.count(), count
+    return nodes.join(placed, ["conversation", "head"], "left").select(*key, F.when(~F.col("open"), F.col("depth") + F.col("hops")).alias("depth"))
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> DataFrame:
     """One row per call, and one per result that no call has asked for.
 
-    ``calls`` have ``conversation``, ``turn``, ``call_id``, ``name``, ``arguments`` (JSON) and ``after``;
+    ``calls`` have ``conversation``, ``turn``, ``call_id``, ``name``, ``arguments`` (JSON) and ``after`` (see :func:`call_depths`);
     ``results`` have ``conversation``, ``turn``, ``call_id`` and ``content``; ``tools`` have ``name`` and
     ``parameters``, an array of ``name``, ``type`` (as of a variant's schema) and ``required``.
 
@@ -44,16 +64,16 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> D
     ``no_result``, ``no_call``, ``circular``, ``unknown_tool``, ``invalid_json``, ``not_an_object``,
     and ``missing:``, ``unexpected:`` or ``wrong_type:`` with a parameter.  ``record`` is JSON with the keys
     of every object sorted, so equal calls are equal texts.  Of several results for a call the first by turn counts.
-    Repeated calls are repeated rows; null ids link with nothing.
+    Repeated calls are repeated rows; null ids link with nothing.  A tool that is listed more than once counts once, by its smallest list of parameters.
     """
     key = ["conversation", "call_id"]
     first = results.groupBy(*key).agg(F.min(F.struct("turn", "content")).alias("result"))
     depths = call_depths(calls)
-    linked = calls.select("conversation", "turn", "call_id", "name", "arguments", "after").join(first, key, "left").join(depths, key, "left")
+    linked = calls.select("conversation", "turn", "call_id", "name", "arguments").join(first, key, "left").join(depths, key, "left")
     asked = calls.select(*key).distinct()
     alone = first.join(asked, key, "left_anti").select(*key, "result")
     linked = linked.withColumn("is_call", F.lit(True)).unionByName(alone.withColumn("is_call", F.lit(False)), allowMissingColumns=True)
-    linked = linked.join(tools.select("name", "parameters"), "name", "left")
+    linked = linked.join(tools.groupBy("name").agg(F.min("parameters").alias("parameters")), "name", "left")
 
     parsed = linked.withColumn("value", F.try_parse_json("arguments"))
     parsed = parsed.withColumn("kind", F.schema_of_variant("value"))

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import json
+import random
 
 import pytest
 
-from farebox.llm.tool_calls import link_tool_calls
+from farebox.llm.tool_calls import call_depths, link_tool_calls
 
 CALLS = "conversation long, turn long, call_id string, name string, arguments string, after string"
 RESULTS = "conversation long, turn long, call_id string, content string"
@@ -62,3 +63,36 @@ def test_records_are_canonical(linked):
 def test_empty_tables(spark):
     empty = [spark.createDataFrame([], s) for s in (CALLS, RESULTS, TOOLS)]
     assert link_tool_calls(*empty).count() == 0
+
+
+def test_a_call_comes_after_all_whose_results_it_uses(spark):
+    calls = [(1, 4, "a", "f", "{}", None), (1, 3, "b", "f", "{}", ["a"]), (1, 2, "c", "f", "{}", ["b"]), (1, 1, "d", "f", "{}", ["a", "c", "gone", None])]
+    tools = spark.createDataFrame([("f", []), ("f", []), ("f", None)], TOOLS)
+    rows = link_tool_calls(spark.createDataFrame(calls, CALLS.replace("after string", "after array<string>")), spark.createDataFrame([], RESULTS), tools).collect()
+    assert [r.call_id for r in sorted(rows, key=lambda r: r.position)] == ["a", "b", "c", "d"]
+    assert all(r.problems == ["no_result"] for r in rows)
+
+
+def test_depths_equal_a_search_for_the_longest_way(spark):
+    rng = random.Random(5)
+    rows = []
+    for conversation in range(40):  # some have circles, some calls name others twice or themselves
+        for i in range(12):
+            earlier = [str(rng.randrange(i)) for _ in range(rng.choice([0, 1, 1, 1, 2, 3]))] if i else []
+            if conversation % 4 == 0 and rng.random() < 0.1:
+                earlier.append(str(rng.randrange(12)))
+            rows.append((conversation, str(i), earlier))
+    rows.append((0, "3", ["1"]))
+    uses = {}
+    for conversation, call, earlier in rows:
+        uses.setdefault((conversation, call), set()).update(earlier)
+
+    def depth(conversation, call, seen=()):
+        if call in seen:
+            return None
+        before = [depth(conversation, other, (*seen, call)) for other in uses[conversation, call]]
+        return None if None in before else max(before, default=-1) + 1
+
+    found = call_depths(spark.createDataFrame(rows, "conversation long, call_id string, after array<string>")).collect()
+    assert {(r.conversation, r.call_id): r.depth for r in found} == {key: depth(*key) for key in uses}
+    assert any(r.depth is None for r in found) and max(r.depth or 0 for r in found) > 4
