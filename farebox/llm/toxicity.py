@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebox.llm.quality import sample_texts
-from farebox.llm.words import map_texts, mixed
+from farebox.llm.words import map_texts, mixed, split_words
 
 SIZES = (3, 4, 5, 6)
 BUCKETS = 1 << 17
@@ -116,11 +116,15 @@ def fit_toxicity(texts: list[bytes], toxic: np.ndarray, dimensions: int = 8, ste
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, most: int = 4_000, doc_id: str = "doc_id", text: str = "text", label: str = "toxic") -> ToxicityModel:
-    """Fit on about ``most`` labelled texts; rows without a label or id are left out."""
+    """Fit on about ``most`` labelled texts; rows without a label or id are left out.
+
+    Training needs the distinct words of a text only.  The tasks pick them, so a very long text doesn't travel whole.
+    """
     known = labels.filter(F.col(label).isNotNull()).groupBy(doc_id).agg(F.max(label).alias("label"))
-    texts = sample_texts(docs, most, known, doc_id, text)
+    distinct = lambda texts: [[b" ".join(dict.fromkeys(split_words(t))) for t in texts]]
+    texts = map_texts(sample_texts(docs, most, known, doc_id, text), distinct, "words binary", carry=["doc_id"]).select("row.doc_id", "words")
     rows = texts.join(known.withColumnRenamed(doc_id, "doc_id"), "doc_id").orderBy("doc_id").collect()
-    return fit_toxicity([r["text"].encode() for r in rows], np.array([r["label"] for r in rows], float))
+    return fit_toxicity([bytes(r["words"]) for r in rows], np.array([r["label"] for r in rows], float))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", carry: list[str] | None = None) -> DataFrame:
