@@ -11,12 +11,13 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from farebox.plans import ingest, lake, raw_files, refinement, reports, scoring, tip_model, warehouse
+from farebox.ml import history
+from farebox.plans import demand, ingest, lake, raw_files, refinement, reports, scoring, tip_model, warehouse
 from farebox.session import build_session
 
-MODULES = (reports, refinement, raw_files, warehouse, ingest, lake, tip_model, scoring)
+MODULES = (reports, demand, history, refinement, raw_files, warehouse, ingest, lake, tip_model, scoring)
 # Readers and steps shared by the jobs, not jobs themselves.
-HELPERS = frozenset({"colour_lines", "file_lines", "raw_lines", "trips", "trips_table", "zones_table",
+HELPERS = frozenset({"both_services", "colour_lines", "file_lines", "raw_lines", "trips", "trips_table", "zones_table",
                      "yellow_features", "load_trip_file", "export_tip_model"})
 
 
