@@ -6,13 +6,15 @@ import datetime as dt
 import gzip
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from farebox.operators.layout import write_lake_months
 from farebox.operators.summaries import daily_zone_summary
 from farebox.session import new_run_dir
 from farebox.sources.text_files import csv_gzip_scan, read_text_lines
 from farebox.schemas import csv_schema
-from farebox.streaming.files import files_to_table, read_batches
+from farebox.streaming.files import files_to_lake, files_to_table, read_batches
 from farebox.streaming.summaries import hourly_borough_revenue, keep_current, summarise_stream
 
 HEADER = "VendorID,tpep_pickup_datetime,passenger_count,PULocationID"
@@ -84,6 +86,35 @@ def test_stream_to_table_restart_adds_only_new_file(spark):
     assert read_batches(spark, f"{root}/quarantine").count() == 1
 
 
+@pytest.fixture
+def small_pieces(spark):
+    """Let little data count as enough for several tasks."""
+    name = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    spark.conf.set(name, "1k")
+    yield
+    spark.conf.unset(name)
+
+
+def large_gzip_file(root: str) -> int:
+    """One gzip file of trips made up for the test, with a malformed line; returns its well-formed lines."""
+    lines = [f"{i % 3},2024-01-{1 + i % 28:02d} 10:{i % 60:02d}:00,{i % 7},{i}" for i in range(20000)]
+    write_file(f"{root}/landing", "yellow_tripdata_2024-01.csv.gz", [HEADER, *lines, "1,bad,1,1"])
+    return len(lines)
+
+
+def test_lines_of_one_gzip_file_go_to_the_lake_by_several_tasks(spark, small_pieces, monkeypatch):
+    root = local(new_run_dir(spark, "lake_stream"))
+    n = large_gzip_file(root)
+    judged = []
+    monkeypatch.setattr("farebox.streaming.files.write_lake_months", lambda rows, path: (
+        judged.append(rows.groupBy(F.spark_partition_id()).count().count()), write_lake_months(rows, path)))
+    files_to_lake(spark, f"{root}/landing", f"{root}/lake", f"{root}/quarantine", f"{root}/checkpoint")
+    lake = spark.read.parquet(f"{root}/lake")
+    assert lake.count() == n and lake.agg(F.sum("PULocationID")).first()[0] == n * (n - 1) // 2
+    assert read_batches(spark, f"{root}/quarantine").select("line_number", "line").collect() == [(n + 1, "1,bad,1,1")]
+    assert judged[0] > 1
+
+
 def test_streaming_summary_equals_batch(spark, small):
     root = new_run_dir(spark, "summary")
     trips = spark.read.parquet(f"{small}/yellow_trips.parquet")
