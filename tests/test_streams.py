@@ -115,6 +115,14 @@ def test_lines_of_one_gzip_file_go_to_the_lake_by_several_tasks(spark, small_pie
     assert judged[0] > 1
 
 
+def test_lines_of_one_gzip_file_go_to_the_table_by_several_tasks(spark, small_pieces):
+    root = local(new_run_dir(spark, "table_stream"))
+    n = large_gzip_file(root)
+    files_to_table(spark, *[f"{root}/{x}" for x in ("landing", "table", "quarantine", "progress", "checkpoint")])
+    table = spark.read.parquet(f"{root}/table")
+    assert table.count() == n and table.select(F.input_file_name()).distinct().count() > 1
+
+
 def test_streaming_summary_equals_batch(spark, small):
     root = new_run_dir(spark, "summary")
     trips = spark.read.parquet(f"{small}/yellow_trips.parquet")
