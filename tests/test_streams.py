@@ -14,7 +14,7 @@ from farebox.operators.summaries import daily_zone_summary
 from farebox.session import new_run_dir
 from farebox.sources.text_files import csv_gzip_scan, read_text_lines
 from farebox.schemas import csv_schema
-from farebox.streaming.files import files_to_lake, files_to_table, read_batches
+from farebox.streaming.files import PROGRESS_SCHEMA, files_to_lake, files_to_table, read_batches
 from farebox.streaming.summaries import hourly_borough_revenue, keep_current, summarise_stream
 
 HEADER = "VendorID,tpep_pickup_datetime,passenger_count,PULocationID"
@@ -123,6 +123,16 @@ def test_lines_of_one_gzip_file_go_to_the_table_by_several_tasks(spark, small_pi
     assert table.count() == n and table.select(F.input_file_name()).distinct().count() > 1
 
 
+def test_progress_of_batches_of_several_files(spark):
+    root = local(new_run_dir(spark, "progress"))
+    for m in range(1, 6):
+        write_file(f"{root}/landing", f"yellow_tripdata_2024-{m:02d}.csv", [HEADER, *["1,2024-01-01 10:00:00,1,1"] * m, "1,bad,1,1"])
+    files_to_table(spark, *[f"{root}/{x}" for x in ("landing", "table", "quarantine", "progress", "checkpoint")], files_per_batch=3)
+    report = spark.read.schema(PROGRESS_SCHEMA).parquet(f"{root}/progress").orderBy("batch_id").collect()
+    assert [(r["files"], r["quarantined"]) for r in report] == [(3, 3), (2, 2)]
+    assert sum(r["rows"] for r in report) == 15 and all(r["seconds"] > 0 for r in report)
+
+
 def test_streaming_summary_equals_batch(spark, small):
     root = new_run_dir(spark, "summary")
     trips = spark.read.parquet(f"{small}/yellow_trips.parquet")
