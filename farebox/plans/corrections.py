@@ -48,7 +48,7 @@ def apply_changes(table_path: str, feed: DataFrame) -> int:
     others = table.join(days, same_day, "left_semi").join(open_changes, TRIP_KEY, "left_anti")
     contents = stored(others.select(*columns).unionByName(open_changes.where("NOT deleted").select("row.*")))
     emptied = days.join(contents, same_day, "left_anti").collect()  # some days of one feed
-    replace_partitions(contents.repartitionByRange(DAY, TRIP_KEY), table_path, (DAY,))
+    replace_partitions(contents.repartitionByRange(DAY, TRIP_KEY), table_path, (DAY,), "snappy")
     for row in emptied:
         empty_partition(contents, table_path, {DAY: row["_day"] or "__HIVE_DEFAULT_PARTITION__"})
     return days.count()

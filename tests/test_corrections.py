@@ -36,6 +36,7 @@ def test_last_change_counts_and_only_days_that_differ_are_written(spark):
     expected = sorted([(1, 3, day(2)), (2, 1, day(1)), (3, 1, day(2)), (5, 1, None), (6, 1, None), (7, 1, day(4)), (9, 1, day(5)),
                        (None, 1, day(1)), (None, 1, day(3))], key=repr)
     assert read() == expected and files(5) == untouched
+    assert all(f.endswith(".snappy.parquet") for n in range(1, 6) for f in files(n))  # as the table was written
     before = [files(n) for n in range(1, 6)]
     assert apply_changes(path, changes) == 0
     assert read() == expected and [files(n) for n in range(1, 6)] == before
