@@ -24,6 +24,8 @@ from farebox.llm.words import mixed, utf8_texts
 
 #: Words of the longest phrase, text bytes of a block, and the bits of a fingerprint that number its place in the bit table.
 LONGEST, BLOCK_BYTES, TABLE_BITS = 4, 4 << 20, 27
+#: Words that are hashed at once: each of their letters takes some fifty bytes meanwhile.
+WORDS_AT_ONCE = 1 << 16
 #: Bits of a fingerprint that are shuffled (fewer compress better, and the last pass sorts out what collides), and distinct phrases that a task holds.
 SHORT_BITS, MOST_HELD = 48, 3 << 20
 #: Punctuation and line ends separate pieces, a blank or tab separates words, and A-Z become small.
@@ -54,7 +56,11 @@ class Block:
         gap = np.concatenate([[True], (letters == 32) | (letters == 10), [True]])
         self.starts, self.stops = np.flatnonzero(gap[:-1] & ~gap[1:]), np.flatnonzero(~gap[:-1] & gap[1:])
         self.piece = np.searchsorted(np.flatnonzero(letters == 10), self.starts)
-        self.words = polynomials.hash(letters.astype(np.uint64) + np.uint64(1), self.starts, self.stops) ^ np.uint64(language)
+        self.words = np.empty(len(self.starts), np.uint64)
+        for i in range(0, len(self.starts), WORDS_AT_ONCE):
+            starts, stops = self.starts[i : i + WORDS_AT_ONCE], self.stops[i : i + WORDS_AT_ONCE]
+            values = letters[starts[0] : stops[-1]].astype(np.uint64) + np.uint64(1)
+            self.words[i : i + WORDS_AT_ONCE] = polynomials.hash(values, starts - starts[0], stops - starts[0]) ^ np.uint64(language)
         self.polynomials = polynomials
 
     def phrases(self, size: int) -> np.ndarray:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -71,5 +72,16 @@ def test_fingerprints_that_collide_do_not_change_the_counts(spark, monkeypatch):
     assert (2, "b d") not in found
 
 
+def test_memory_of_a_block_does_not_follow_its_letters():
+    texts = [b"some words made up for the test, each text the same " * 40] * 2000
+    tracemalloc.start()
+    block = module.Block(texts, 7, module.Polynomials(3))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 35 * len(block.text)
+    alone = module.Block(texts[:1], 7, module.Polynomials(3))
+    assert (block.words.reshape(2000, -1) == alone.words).all()
+
+
 def test_no_documents(spark):
     assert collocations(cut_lineage(frequent_phrases(spark.createDataFrame([], SCHEMA)))).count() == 0
