@@ -5,7 +5,8 @@ frequent if its parts are, so phrases of two words are counted first, and longer
 pairs of words may be frequent.  What may be frequent is a bit table of fixed size.  When it fills up, more phrases are counted than need be, but none is lost.
 
 Only frequent phrases are written out: each block cuts one text for a fingerprint, at the place of its first occurrence, and
-checks a second fingerprint of all others.  The final counts are those of texts, so collisions do not change them.
+checks a second fingerprint of all others.  A task sums up its blocks and sends each text once, packed with its neighbours in order.
+The final counts are those of texts, so collisions do not change them.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -26,6 +28,8 @@ from farebox.llm.words import mixed, utf8_texts
 LONGEST, BLOCK_BYTES, TABLE_BITS = 4, 4 << 20, 27
 #: Words that are hashed at once: each of their letters takes some fifty bytes meanwhile.
 WORDS_AT_ONCE = 1 << 16
+#: Phrases that are cut out at once (each of their letters takes some thirty bytes meanwhile), and phrases that a task gathers before it sums up their counts.
+PHRASES_AT_ONCE, MOST_TEXTS = 1 << 14, 1 << 19
 #: Bits of a fingerprint that are shuffled (fewer compress better, and the last pass sorts out what collides), and distinct phrases that a task holds.
 SHORT_BITS, MOST_HELD = 48, 3 << 20
 #: Punctuation and line ends separate pieces, a blank or tab separates words, and A-Z become small.
@@ -70,8 +74,18 @@ class Block:
     def fingerprints(self, at: np.ndarray, size: int) -> np.ndarray:
         return self.polynomials.hash(self.words, at, at + size) if size > 1 else mixed(self.words[at])
 
-    def phrase(self, at: int, size: int) -> bytes:
-        return b" ".join(self.text[i:j] for i, j in zip(self.starts[at : at + size], self.stops[at : at + size], strict=True))
+    def texts(self, at: np.ndarray, size: int) -> pa.Array:
+        """The phrases of ``size`` words that begin at ``at``, with one blank between words."""
+        letters, cut = np.frombuffer(self.text, np.uint8), [pa.array([], pa.string())]
+        for i in range(0, len(at), PHRASES_AT_ONCE):
+            words = at[i : i + PHRASES_AT_ONCE, None] + np.arange(size)
+            lengths = self.stops[words] - self.starts[words]
+            lengths[:, :-1] += 1  # a blank follows each word but the last
+            ends = np.cumsum(lengths)
+            places = np.arange(ends[-1]) + np.repeat(self.starts[words].ravel() - ends + lengths.ravel(), lengths.ravel())
+            offsets = np.append(0, ends[size - 1 :: size]).astype(np.int32)
+            cut.append(pa.StringArray.from_buffers(len(words), pa.py_buffer(offsets), pa.py_buffer(letters[places])))
+        return pa.concat_arrays(cut)
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes]]]:
@@ -169,28 +183,86 @@ def _frequent(least: int):
 
 
 def _write_out(table):
-    """Task code: the texts of all phrases that may be frequent, with their count in a block; the empty phrase counts all words."""
+    """Task code: the texts of all phrases that may be frequent, with their fingerprint and count in a block; the empty phrase counts all words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         polynomials, others = (Polynomials(int(b)) for b in _BASES)
         for lang, texts in _blocks(batches):
             block, other = Block(texts, xxh3_64_intdigest(lang), polynomials), Block(texts, 0, others)
-            phrases = Counter({(0, b""): len(block.words)})
+            found = [(0, pa.array([""]), np.array([len(block.words)]), np.zeros(1, np.uint64))]
             for size in range(1, LONGEST + 1):
                 at = block.phrases(size)
                 fingerprints = block.fingerprints(at, size)
                 wanted = _maybe(table.value, fingerprints)
                 at, fingerprints = at[wanted], fingerprints[wanted]
-                _, first, same = np.unique(fingerprints, return_index=True, return_inverse=True)
                 check = other.fingerprints(at, size)
-                alike = check == check[first][same]
-                for place, times in zip(at[first].tolist(), np.bincount(same[alike], minlength=len(first)).tolist(), strict=True):
-                    phrases[size, block.phrase(place, size)] += times
-                for place in at[~alike].tolist():
-                    phrases[size, block.phrase(place, size)] += 1
-            sizes, texts = zip(*phrases, strict=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * len(texts)), pa.array(sizes, pa.int32()), pa.array([t.decode() for t in texts], pa.string()), pa.array(phrases.values(), pa.int64())], ["lang", "size", "phrase", "times"])
+                while len(at):  # once, unless fingerprints collide
+                    distinct, first, same = np.unique(fingerprints, return_index=True, return_inverse=True)
+                    alike = check == check[first][same]
+                    found.append((size, block.texts(at[first], size), np.bincount(same[alike], minlength=len(first)), distinct))
+                    at, fingerprints, check = at[~alike], fingerprints[~alike], check[~alike]
+            for size, phrases, times, fingerprints in found:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.repeat(lang, len(phrases)), pa.repeat(pa.scalar(size, pa.int32()), len(phrases)), phrases, pa.array(times, pa.int64()), pa.array(fingerprints)],
+                    ["lang", "size", "phrase", "times", "fingerprint"])
+
+    return run
+
+
+def _merged(held: list[pa.Table]) -> pa.Table:
+    """Distinct phrases of several tables, with the sums of their counts."""
+    sums = pa.concat_tables(held).group_by(["lang", "phrase"], use_threads=False).aggregate([("times", "sum"), ("fingerprint", "min")])
+    return sums.select(["lang", "phrase", "times_sum", "fingerprint_min"]).rename_columns(["lang", "phrase", "times", "fingerprint"])
+
+
+def _pack_texts(table, parts: int):
+    """Task code: the phrases that :func:`_write_out` finds, each once for the task, as packed runs in order of text for each language and part."""
+
+    def packed(phrases: pa.Table) -> pa.RecordBatch:
+        part = pa.array((phrases["fingerprint"].to_numpy() % np.uint64(parts)).astype(np.int32))
+        phrases = phrases.append_column("part", part).sort_by([("lang", "ascending"), ("part", "ascending"), ("phrase", "ascending")]).combine_chunks()
+        lang, part = phrases["lang"].combine_chunks(), phrases["part"].to_numpy()
+        code = lang.dictionary_encode().indices.to_numpy()
+        bounds = np.flatnonzero(np.concatenate([[True], (code[1:] != code[:-1]) | (part[1:] != part[:-1]), [True]]))
+        texts = pc.binary_join(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), phrases["phrase"].combine_chunks()), "\n")  # no phrase has a line end
+        times = phrases["times"].to_numpy()
+        return pa.RecordBatch.from_arrays(
+            [lang.take(pa.array(bounds[:-1])), pa.array(part[bounds[:-1]]), pa.array([pack(np.frombuffer(t.as_buffer(), np.uint8)) for t in texts], pa.binary()),
+             pa.array([pack(times[i:j]) for i, j in zip(bounds[:-1], bounds[1:], strict=True)], pa.binary())], ["lang", "part", "phrases", "times"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, fresh = [], 0
+        for found in _write_out(table)(batches):
+            held.append(pa.Table.from_batches([found]).drop_columns("size"))
+            fresh += len(found)
+            if fresh > MOST_TEXTS:
+                held, fresh = [_merged(held)], 0
+                if len(held[0]) > 2 * MOST_TEXTS:
+                    yield packed(held.pop())
+        if held:
+            yield packed(_merged(held))
+
+    return run
+
+
+def _frequent_texts(least: int):
+    """Task code over the packed phrases of whole parts: those that occur often enough, and the empty ones."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, fresh = [], 0
+        for batch in batches:
+            for row in batch.to_pylist():
+                phrases = pc.split_pattern(pa.array([unpack(row["phrases"], np.uint8).tobytes().decode()]), "\n").flatten()
+                times = pa.array(unpack(row["times"], np.int64))
+                held.append(pa.table({"lang": pa.repeat(row["lang"], len(times)), "phrase": phrases, "times": times, "fingerprint": pa.repeat(pa.scalar(0, pa.uint64()), len(times))}))
+                fresh += len(times)
+                if fresh > MOST_TEXTS:
+                    held, fresh = [_merged(held)], 0
+        if held:
+            found = _merged(held)
+            found = found.filter(pc.or_(pc.greater_equal(found["times"], least), pc.equal(found["phrase"], "")))
+            size = pc.if_else(pc.equal(found["phrase"], ""), 0, pc.add(pc.count_substring(found["phrase"], " "), 1)).cast(pa.int32())
+            yield from found.append_column("size", size).select(["lang", "size", "phrase", "times"]).to_batches(max_chunksize=10_000)
 
     return run
 
@@ -212,8 +284,9 @@ def frequent_phrases(docs: DataFrame, least: int = 30, text: str = "text", lang:
         for row in maps.toArrow().to_pylist():  # at most 2 ** TABLE_BITS bits
             bits.reshape(-1, 4096)[row["bucket"] - 1] |= np.frombuffer(row["bits"], np.uint8)
         table, known = context.broadcast(bits.copy()), sizes[0]
-    phrases = source.mapInArrow(_write_out(table), "lang string, size int, phrase string, times long")
-    return phrases.groupBy("lang", "size", "phrase").agg(F.sum("times").alias("times")).filter((F.col("times") >= least) | (F.col("size") == 0))
+    parts //= 4  # long runs pack better
+    texts = source.mapInArrow(_pack_texts(table, parts), "lang string, part int, phrases binary, times binary").repartitionById(parts, "part")
+    return texts.mapInArrow(_frequent_texts(least), "lang string, size int, phrase string, times long")
 
 
 def collocations(phrases: DataFrame, top: int = 2000, covered_percent: int = 80) -> DataFrame:

@@ -72,6 +72,21 @@ def test_fingerprints_that_collide_do_not_change_the_counts(spark, monkeypatch):
     assert (2, "b d") not in found
 
 
+def test_a_task_sends_each_phrase_once(monkeypatch):
+    # A phrase that many blocks share is sent by the task, not by each block; the texts are made up for the test.
+    import pyarrow as pa
+
+    monkeypatch.setattr(module, "BLOCK_BYTES", 50)
+    shared = type("Shared", (), {"value": np.full(1 << module.TABLE_BITS - 3, 255, np.uint8)})
+    batch = pa.RecordBatch.from_pydict({"lang": ["en", "de"] * 100, "text": ["some words  made\tup, some words of a test"] * 200})
+    for most in (module.MOST_TEXTS, 100):
+        monkeypatch.setattr(module, "MOST_TEXTS", most)
+        sent = list(module._pack_texts(shared, 3)(iter([batch])))
+        assert sum(len(s) for s in sent) <= 2 * 3
+        found = [tuple(r.values()) for out in module._frequent_texts(200)(iter(sent)) for r in out.to_pylist()]
+        assert sorted(found) == sorted((lang, *p) for lang in ("en", "de") for p in [(0, "", 900), (1, "some", 200), (1, "words", 200), (2, "some words", 200)])
+
+
 def test_memory_of_a_block_does_not_follow_its_letters():
     texts = [b"some words made up for the test, each text the same " * 40] * 2000
     tracemalloc.start()
