build_zone_history_features: let each trip read one running sum, without joining trips back together

Symptom: on 2.2 million trips (0.07 GB) the job wrote 550 MB and read 621 MB of shuffle data.
Evidence: each trip asked for running sums at three moments, so its answers were sent again by zone and day, then by trip, and joined to a second copy of the trips.
Fix: pickups and tips now leave the running sum after an hour or a week, and earlier days' totals enter it as rows. One look at the pickup time answers a trip, and both joins and the grouping by trip are gone.
Effect: at 1 GB of input CPU 1112 -> 846 s, shuffle 5.53 -> 2.98 GB, spill 0.00 -> 0.00 GB, read 1.38 -> 0.86 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 470 -> 303 MB; at 6 GB of input CPU 5367 -> 3473 s, shuffle 33.43 -> 17.91 GB, spill 0.00 -> 0.00 GB, read 8.69 -> 5.18 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 508 -> 470 MB; with hot keys, at 1 GB of input CPU 1113 -> 746 s, shuffle 5.51 -> 2.96 GB, spill 0.00 -> 0.00 GB, read 1.39 -> 0.86 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 470 -> 303 MB.

@@ -11,6 +11,7 @@ from farebox.session import new_run_dir, read_table
 HOUR = 3_600_000_000  # microseconds
 WEEK = 168 * HOUR
 DAY = 24 * HOUR
+TIP = "decimal(18,6)"  # of one tip, and of all tips that a zone knows at one time
 
 
 def zone_history(trips: DataFrame) -> DataFrame:
@@ -19,42 +20,40 @@ def zone_history(trips: DataFrame) -> DataFrame:
     ``trips`` have a unique ``trip_id``, ``PULocationID``, ``pickup``, ``dropoff`` and ``tip_amount``.  Both spans include their start and not
     the trip's own pickup time.  A tip is known from the drop-off on.  A trip never counts itself.
 
-    A count over a span is the count up to its end less the count up to its start.  So every trip asks for running sums at
-    three moments instead of meeting the trips of its past.  The running sums are taken day by day within a zone, and each day starts from
-    the totals of the days before, which spreads a busy zone over as many tasks as it has days.
+    Every pickup enters its zone's count when it happens and leaves it an hour later.  Every tip enters at the drop-off and leaves a week later.
+    The running sum of these steps at its own pickup time is what a trip asks for, so no trip meets the trips of its past.  The sums
+    are taken day by day within a zone, and each day starts with a step that holds what the days before left, which spreads a busy zone
+    over as many tasks as it has days.
     """
     micros = lambda c: F.unix_micros(F.col(c).cast("timestamp"))
     trips = trips.select(TRIP_KEY, F.col("PULocationID").alias("zone"), micros("pickup").alias("begin"), micros("dropoff").alias("end"),
-                         F.col(LABEL).cast("decimal(18,6)").alias("tip"))
-
-    def point(moment: Column, pickups: int = 0, tip: Column | None = None, hour: int = 0, week: int = 0) -> Column:
-        """What happens at a moment (a pickup, a tip) and the sign with which the trip counts what came before it."""
-        return F.struct(moment.alias("moment"), F.lit(pickups).alias("pickup"), (F.lit(None).cast("decimal(18,6)") if tip is None else tip).alias("tip"),
-                        F.lit(hour).alias("hour"), F.lit(week).alias("week"))
-
-    begin = F.col("begin")
-    points = trips.select(TRIP_KEY, "zone", F.explode(F.array(
-        point(begin, pickups=1, hour=1, week=1), point(begin - HOUR, hour=-1), point(begin - WEEK, week=-1), point(F.col("end"), tip=F.col("tip")))).alias("_p"))
-    points = points.select(TRIP_KEY, "zone", "_p.*").withColumn("day", F.floor(F.col("moment") / DAY))
-
-    sums = {"pickups": F.sum("pickup"), "tips": F.count("tip"), "tipped": F.sum("tip")}
+                         F.col(LABEL).cast(TIP).alias("tip"))
+    begin, end, tip = F.col("begin"), F.col("end"), F.col("tip")
+    no_trip = F.lit(None).cast(trips.schema[TRIP_KEY].dataType)
+
+    def step(moment: Column, pickups: int = 0, tips: Column = F.lit(0), tip: Column = F.lit(None).cast(TIP), trip: Column = no_trip) -> Column:
+        return F.struct(moment.alias("moment"), F.lit(pickups).alias("pickups"), tips.alias("tips"), tip.alias("tip"), trip.alias(TRIP_KEY))
+
+    # A drop-off noted before the pickup would make a trip's own tip known to it, so the pickup's step notes that tip, without counting it.
+    own = tip.isNotNull() & (end < begin) & (end >= begin - WEEK)
+    one = F.when(tip.isNotNull(), 1)
+    steps = trips.select("zone", F.explode(F.array(
+        step(begin, pickups=1, tips=F.when(own.isNotNull(), 0), tip=F.when(own, tip), trip=F.col(TRIP_KEY)), step(begin + HOUR, pickups=-1),
+        step(end, tips=one, tip=tip), step(end + WEEK, tips=-one, tip=-tip))).alias("_s"))
+    steps = steps.select("zone", "_s.*").where("moment IS NOT NULL").withColumn("day", F.floor(F.col("moment") / DAY))
+
+    sums = {"pickups": F.sum("pickups"), "tips": F.sum("tips"), "tip": F.sum(F.when(F.col("tips") != 0, F.col("tip")))}
     earlier_days = Window.partitionBy("zone").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    totals = points.groupBy("zone", "day").agg(*[s.alias(name) for name, s in sums.items()])
-    totals = totals.select(F.col("zone").alias("_zone"), F.col("day").alias("_day"), *[F.sum(name).over(earlier_days).alias(f"_{name}") for name in sums])
+    left = {name: F.sum(name).over(earlier_days) for name in sums} | {"moment": (F.col("day") - 1) * DAY, TRIP_KEY: no_trip}  # before all steps of the day
+    starts = steps.groupBy("zone", "day").agg(*[s.alias(name) for name, s in sums.items()]).withColumns(left).withColumn("tip", F.col("tip").cast(TIP))
+
     earlier_that_day = Window.partitionBy("zone", "day").orderBy("moment").rangeBetween(Window.unboundedPreceding, -1)
-    running = points.withColumns({name: s.over(earlier_that_day) for name, s in sums.items()}).where("hour <> 0 OR week <> 0")
-    running = running.join(totals, F.col("zone").eqNullSafe(F.col("_zone")) & (F.col("day") == F.col("_day")))
-    so_far = lambda name: F.coalesce(name, F.lit(0)) + F.coalesce(f"_{name}", F.lit(0))
-    spans = running.groupBy(TRIP_KEY).agg(
-        F.sum(F.col("hour") * so_far("pickups")).alias("pickups"), F.sum(F.col("week") * so_far("tips")).alias("tips"),
-        F.sum(F.col("week") * so_far("tipped")).alias("tipped"))
-
-    # A drop-off noted before the pickup would make a trip's own tip known to it.
-    own = F.col("tip").isNotNull() & (F.col("end") < begin) & (F.col("end") >= begin - WEEK)
-    known = trips.join(spans, TRIP_KEY).withColumns({
-        "tips": F.col("tips") - own.cast("long"), "tipped": F.col("tipped") - F.when(own, F.col("tip")).otherwise(0)})
-    return known.select(TRIP_KEY, F.col("pickups").alias("pickups_last_hour"), F.col("tips").alias("tips_last_week"),
-                        F.when(F.col("tips") > 0, F.round("tipped", 2).cast("double") / F.col("tips")).alias("mean_tip_last_week"))
+    so_far = {f"{name}_so_far": F.coalesce(s.over(earlier_that_day), F.lit(0)) for name, s in sums.items()}
+    asked = steps.unionByName(starts).withColumns(so_far).where(F.col(TRIP_KEY).isNotNull())
+    tips = F.col("tips_so_far") - F.when(F.col("tips").isNotNull(), F.col("tip").isNotNull().cast("long"))
+    tipped = F.col("tip_so_far") - F.coalesce("tip", F.lit(0))
+    return asked.select(TRIP_KEY, F.col("pickups_so_far").alias("pickups_last_hour"), tips.alias("tips_last_week"),
+                        F.when(tips > 0, F.round(tipped, 2).cast("double") / tips).alias("mean_tip_last_week"))
 
 
 def build_zone_history_features(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from farebox.ml.history import zone_history
 from farebox.plans.demand import cab_shares, peaks_per_day, rank_zones_by_cab_flow
 
 START = dt.datetime(2024, 3, 1)
+TRIPS = "trip_id long, PULocationID long, pickup timestamp_ntz, dropoff timestamp_ntz, tip_amount double"
 
 
 def at(**time) -> dt.datetime:
@@ -54,7 +55,7 @@ def test_history_counts_what_was_known_and_never_the_trip_itself(spark):
         (4, 7, at(days=7, hours=11), at(days=7, hours=12), 1.0), (5, 8, at(hours=11), at(hours=12), None), (6, None, at(hours=11), at(hours=12), 1.0),
         (7, 8, at(hours=12), at(hours=13), 0.0), (8, None, at(hours=12, minutes=1), at(hours=13), 0.0), (9, 8, at(days=1), at(days=1), 3.0),
     ]
-    rows = zone_history(spark.createDataFrame(trips, "trip_id long, PULocationID long, pickup timestamp_ntz, dropoff timestamp_ntz, tip_amount double")).collect()
+    rows = zone_history(spark.createDataFrame(trips, TRIPS)).collect()
     expected = {}
     for key, zone, t, end, tip in trips:
         others = [o for o in trips if o[0] != key and o[1] == zone]
@@ -62,3 +63,17 @@ def test_history_counts_what_was_known_and_never_the_trip_itself(spark):
         expected[key] = (sum(t - dt.timedelta(hours=1) <= o[2] < t for o in others), len(tips), round(sum(tips), 2) / len(tips) if tips else None)
     assert {r["trip_id"]: tuple(r)[1:] for r in rows} == expected
     assert expected[4] == (0, 2, 1.75) and expected[3][1] == 0
+
+
+def test_history_of_trips_without_a_key_or_a_time(spark):
+    """Trips made up for the test: they have no row of their own without a key or a pickup time, but others count what is known of them."""
+    trips = [(None, 7, at(hours=10), at(hours=10, minutes=5), 2.0), (1, 7, None, at(hours=10, minutes=10), 4.0), (2, 7, at(hours=10, minutes=20), None, 8.0),
+             (3, 7, at(hours=10, minutes=30), at(hours=11), None), (4, 7, at(hours=10, minutes=30), None, None)]
+    rows = zone_history(spark.createDataFrame(trips, TRIPS)).collect()
+    assert {r["trip_id"]: tuple(r)[1:] for r in rows} == {2: (1, None, None), 3: (2, 2, 3.0), 4: (2, 2, 3.0)}
+
+
+def test_history_needs_no_join_of_trips(spark):
+    """Only steps are sent: once to their zone and day, and as totals of these days."""
+    plan = zone_history(spark.createDataFrame([], TRIPS))._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and plan.count("Exchange hashpartitioning") == 3
